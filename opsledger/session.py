@@ -23,15 +23,22 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "opsledger",
-                  extra_conf: dict | None = None) -> SparkSession:
-    """A session with the settings every job here assumes (UTC, AQE, dynamic overwrite)."""
+                  extra_conf: dict | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with the settings every job here assumes (UTC, AQE, dynamic overwrite).
+
+    ``checkpoint_dir`` names the shared work folder (``spark.checkpoint.dir``);
+    it can only be set when the session is created.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if checkpoint_dir:
+        conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -58,18 +65,15 @@ def shared_dir(spark: SparkSession) -> str:
     created and registered as the checkpoint folder.  On a cluster the
     setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if path:
         return path.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
     path = tempfile.mkdtemp(prefix="opsledger-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -7,11 +7,8 @@ from opsledger.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    s = build_session("local[4]", shuffle_partitions=8, app_name="opsledger-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = str(tmp_path_factory.mktemp("checkpoints"))
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
+    path = str(tmp_path_factory.mktemp("checkpoints"))
+    s = build_session("local[4]", shuffle_partitions=8, app_name="opsledger-tests", checkpoint_dir=path)
     yield s
     s.stop()
 
