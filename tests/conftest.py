@@ -26,3 +26,10 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
+        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")

@@ -115,7 +115,7 @@ def test_matches_sql(spark, sf001, name, keys):
 
 
 def test_land_matches_sql(spark, sf001):
-    assert_matches(sales.land_order_lines(spark, sf001), sf001, oracle.sql("current_order_lines"), ["line_id"])
+    assert_matches(sales.land_order_lines(spark, sf001), sf001, oracle.sql("land_order_lines"), ["line_id"])
 
 
 def test_daily_reconciles_with_weekly(spark, sf001):
