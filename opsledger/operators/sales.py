@@ -266,3 +266,53 @@ def report_periods(lines: DataFrame, as_of) -> DataFrame:
             .select("order_date", period.alias("period"), week_start(d).alias("week"),
                     F.date_format(d, "yyyy-MM").alias("month_key"),
                     F.date_sub(F.trunc(d, "month"), 1).alias("prev_month_end")))
+
+
+# Display kind of each scorecard metric's values: money, counts or rates.
+SCORECARD_DISPLAY = {
+    "gross_core": "currency2", "gross_all": "currency2", "daily_avg_core": "currency2", "net_core": "currency2",
+    "discounts": "currency2", "discount_rate": "percent", "segment_revenue": "currency2", "segment_units": "count",
+    "segment_revenue_share": "percent", "segment_unit_share": "percent", "order_count": "count",
+    "gross_units": "count", "cancelled_units": "count", "aov": "currency2", "revenue_per_unit": "currency2",
+    "cancellation_rate": "percent",
+}
+# Scorecard labels read back into metrics, and the key each one becomes.
+SCORECARD_KEYS = {m: m for m in ["gross_core", "gross_all", "net_core", "discounts", "segment_revenue",
+                                 "segment_units", "order_count", "gross_units", "cancelled_units"]}
+
+
+def format_scorecard(card: DataFrame) -> DataFrame:
+    """Display text for each scorecard row: values as money, counts or percents; change as percent or points."""
+    from opsledger.functions import display
+
+    def by_kind(c: str):
+        out = None
+        for kind in sorted(set(SCORECARD_DISPLAY.values())):
+            metrics = [m for m, k in SCORECARD_DISPLAY.items() if k == kind]
+            expr = display.FORMATTERS[kind](c)
+            cond = F.col("metric").isin(*metrics)
+            out = F.when(cond, expr) if out is None else out.when(cond, expr)
+        return out
+
+    change_kind = {m: ("points" if k.startswith("pts") else "signed_percent") for _, _, m, k in SCORECARD_METRICS}
+    pts = [m for m, k in change_kind.items() if k == "points"]
+    change = (F.when(F.col("metric").isin(*pts), display.points("change"))
+              .otherwise(display.percent("change", 1, signed=True)))
+    return card.select("company_id", "week", "section", "position", "metric", by_kind("current").alias("current_text"),
+                       by_kind("previous").alias("previous_text"), change.alias("change_text"))
+
+
+def parse_scorecard_metrics(rows: DataFrame, key_map: dict[str, str] | None = None) -> DataFrame:
+    """(report_id, row_no, metric, current_text) display rows back to (report_id, key, value).
+
+    Unparseable text gives no value; labels outside ``key_map`` are ignored;
+    per report and key the row with the highest row_no wins.
+    """
+    from opsledger.functions.display import parse_display_number
+
+    keys = key_map or SCORECARD_KEYS
+    mapping = F.create_map(*[x for kv in keys.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+    r = rows.select("report_id", "row_no", F.try_element_at(mapping, F.col("metric")).alias("key"),
+                    parse_display_number("current_text").alias("value"))
+    return (r.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+            .groupBy("report_id", "key").agg(F.max_by("value", "row_no").alias("value")))

@@ -79,3 +79,40 @@ def sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_periods(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lines = current_lines(spark, data_dir)
     return ops.report_periods(lines, as_of or default_run_date(lines))
+
+
+def format_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly scorecard as export display text."""
+    return ops.format_scorecard(weekly_sales_scorecard(spark, data_dir))
+
+
+def write_weekly_sales_history(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Save one weekly sales snapshot per week; a rerun replaces the weeks it covers."""
+    from opsledger.sources.history import write_period_snapshot
+    write_period_snapshot(weekly_sales_summary(spark, data_dir), path, "week")
+
+
+WEEKLY_SALES_SCHEMA = (
+    "company_id BIGINT, week DATE, gross_core DECIMAL(38,2), gross_all DECIMAL(38,2), net_core DECIMAL(38,2), "
+    "discounts DECIMAL(38,2), segment_revenue DECIMAL(38,2), segment_units BIGINT, gross_units BIGINT, "
+    "cancelled_units BIGINT, order_count BIGINT, saved_at TIMESTAMP_NTZ"
+)
+
+
+def load_weekly_sales_history(spark: SparkSession, path: str, exclude_week=None, max_periods: int = 12) -> DataFrame:
+    """Saved weekly sales snapshots: per company the newest ``max_periods`` weeks, rank 1 the oldest."""
+    from opsledger.sources.history import load_history, read_period_snapshots
+    snaps = read_period_snapshots(spark, path, WEEKLY_SALES_SCHEMA)
+    h = load_history(snaps, "week", max_periods=max_periods, exclude=exclude_week)
+    return h.select("company_id", "week", "rank", *ops.WEEKLY_SALES_COLUMNS[2:])
+
+
+def upsert_order_lines(spark: SparkSession, data_dir: str, dates_per_commit: int = 31) -> DataFrame:
+    """Merge all order-line loads batch by batch into a fresh table, then read the table back."""
+    from opsledger.session import run_dir
+    from opsledger.sources import orders as src
+    prepare_session(spark)
+    base = run_dir(spark, "order_lines_merge")
+    src.upsert_order_lines(Tables(spark, data_dir).order_lines, f"{base}/table", f"{base}/state",
+                           dates_per_commit=dates_per_commit)
+    return src.read_merged_order_lines(spark, f"{base}/table")

@@ -60,3 +60,85 @@ def write_order_lines(lines: DataFrame, path: str) -> None:
     """Write current lines partitioned by order_date; a rerun replaces only the dates it covers."""
     (lines.repartition("order_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path))
+
+
+MERGE_STATE_SCHEMA = "last_batch_date DATE"
+
+
+def _read_progress(spark, state_path: str):
+    """The last applied batch date recorded under ``state_path``, or None before the first batch."""
+    try:
+        rows = spark.read.schema(MERGE_STATE_SCHEMA).parquet(f"{state_path}/progress").collect()
+    except Exception:
+        return None
+    return max((r["last_batch_date"] for r in rows), default=None)
+
+
+def _write_progress(spark, state_path: str, last_date) -> None:
+    spark.createDataFrame([(last_date,)], MERGE_STATE_SCHEMA).write.mode("overwrite").parquet(f"{state_path}/progress")
+
+
+def _table_exists(spark, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception:
+        return False
+
+
+def upsert_order_lines(raw, table_path: str, state_path: str, dates_per_commit: int = 31,
+                       max_commits: int | None = None) -> int:
+    """Merge raw order-line loads into the current table at ``table_path``, batch by load date.
+
+    Batches are the calendar dates of ``loaded_at`` after the last date
+    recorded under ``state_path``, applied in date order; ``dates_per_commit``
+    consecutive batches are merged per write (newest loaded_at wins, so
+    several batches at once give the same rows as one at a time).  Each
+    commit rewrites only the ``order_date`` partitions holding an incoming
+    line or an older copy of one, then records its last batch date; a stop
+    at any point resumes after the last recorded date, and re-applying a
+    batch changes nothing.  Returns the number of commits made.
+    """
+    spark = raw.sparkSession
+    typed = typed_order_lines(raw).withColumn("batch_date", F.to_date("loaded_at"))
+    done = _read_progress(spark, state_path)
+    pending = typed.select("batch_date").distinct()
+    if done is not None:
+        pending = pending.where(F.col("batch_date") > F.lit(done))
+    # One value per calendar day of loads: bounded by the span of days, not by data volume.
+    dates = [r["batch_date"] for r in pending.orderBy("batch_date").collect()]
+    groups = [dates[i:i + dates_per_commit] for i in range(0, len(dates), dates_per_commit)]
+    commits = 0
+    for group in groups:
+        if max_commits is not None and commits >= max_commits:
+            break
+        incoming = latest_per_line_with_load(typed.where(F.col("batch_date").isin(group)))
+        if _table_exists(spark, table_path):
+            stored = spark.read.parquet(table_path)
+            touched = (stored.select("line_id", "order_date")
+                       .join(incoming.select("line_id"), "line_id", "left_semi").select("order_date")
+                       .union(incoming.select("order_date")).distinct())
+            old = stored.join(touched, "order_date", "left_semi")
+            merged = latest_per_line_with_load(old.unionByName(incoming))
+        else:
+            merged = incoming
+        # Materialise the merged partitions before they replace the ones they were read from.
+        merged = merged.checkpoint(eager=True)
+        (merged.repartition("order_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("order_date").parquet(table_path))
+        _write_progress(spark, state_path, group[-1])
+        commits += 1
+    return commits
+
+
+def latest_per_line_with_load(typed):
+    """Newest load per line_id, keeping ``loaded_at`` so later merges can compare loads."""
+    payload = [c for c in ORDER_LINE_COLUMNS if c != "line_id"] + ["loaded_at"]
+    newest = F.max_by(F.struct(*payload), F.col("loaded_at"))
+    return (typed.groupBy("line_id").agg(newest.alias("r"))
+            .select("line_id", *[F.col(f"r.{c}").alias(c) for c in payload]))
+
+
+def read_merged_order_lines(spark, table_path: str):
+    """The merged table with the columns of the current order-line table."""
+    return spark.read.parquet(table_path).select(*ORDER_LINE_COLUMNS)
