@@ -115,4 +115,4 @@ def upsert_order_lines(spark: SparkSession, data_dir: str, dates_per_commit: int
     base = run_dir(spark, "order_lines_merge")
     src.upsert_order_lines(Tables(spark, data_dir).order_lines, f"{base}/table", f"{base}/state",
                            dates_per_commit=dates_per_commit)
-    return src.read_merged_order_lines(spark, f"{base}/table")
+    return src.read_merged_order_lines(spark, f"{base}/table", f"{base}/state")

@@ -7,6 +7,9 @@ table keeps, per ``line_id``, the newest load.
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,83 +65,115 @@ def write_order_lines(lines: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path))
 
 
-MERGE_STATE_SCHEMA = "last_batch_date DATE"
+MERGE_STATE_SCHEMA = "last_batch_date DATE, base_date DATE, base_path STRING"
 
 
 def _read_progress(spark, state_path: str):
-    """The last applied batch date recorded under ``state_path``, or None before the first batch."""
+    """The newest progress record under ``state_path`` (or None before the first commit).
+
+    Progress is an append-only folder of one-row files, so a stop while a
+    record is being written leaves the previous records intact.
+    """
     try:
         rows = spark.read.schema(MERGE_STATE_SCHEMA).parquet(f"{state_path}/progress").collect()
     except Exception:
         return None
-    return max((r["last_batch_date"] for r in rows), default=None)
+    rows = [r for r in rows if r["last_batch_date"] is not None]
+    return max(rows, key=lambda r: (r["last_batch_date"], r["base_date"] or datetime.date.min), default=None)
+
+
+def _append_progress(spark, state_path: str, last_date, base_date, base_path) -> None:
+    (spark.createDataFrame([(last_date, base_date, base_path)], MERGE_STATE_SCHEMA)
+     .coalesce(1).write.mode("append").parquet(f"{state_path}/progress"))
 
 
-def _write_progress(spark, state_path: str, last_date) -> None:
-    spark.createDataFrame([(last_date,)], MERGE_STATE_SCHEMA).write.mode("overwrite").parquet(f"{state_path}/progress")
+def latest_per_line_with_load(typed):
+    """Newest load per line_id, keeping ``loaded_at`` so later merges can compare loads."""
+    payload = [c for c in ORDER_LINE_COLUMNS if c != "line_id"] + ["loaded_at"]
+    newest = F.max_by(F.struct(*payload), F.col("loaded_at"))
+    return (typed.groupBy("line_id").agg(newest.alias("r"))
+            .select("line_id", *[F.col(f"r.{c}").alias(c) for c in payload]))
 
 
-def _table_exists(spark, path: str) -> bool:
+def _merged_view(spark, table_path: str, progress):
+    """Current rows with ``loaded_at``: the compacted base plus every later log commit, newest load wins."""
+    parts = []
+    base_date = progress["base_date"] if progress is not None else None
+    if base_date is not None:
+        parts.append(spark.read.parquet(progress["base_path"]))
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
+        log = spark.read.parquet(f"{table_path}/log")
     except Exception:
-        return False
+        log = None
+    if log is not None:
+        if base_date is not None:
+            log = log.where(F.col("batch_date") > F.lit(base_date))
+        parts.append(log.drop("batch_date"))
+    if not parts:
+        return None
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return latest_per_line_with_load(rows)
 
 
 def upsert_order_lines(raw, table_path: str, state_path: str, dates_per_commit: int = 31,
-                       max_commits: int | None = None) -> int:
+                       compact_every: int = 8, max_commits: int | None = None) -> int:
     """Merge raw order-line loads into the current table at ``table_path``, batch by load date.
 
     Batches are the calendar dates of ``loaded_at`` after the last date
-    recorded under ``state_path``, applied in date order; ``dates_per_commit``
-    consecutive batches are merged per write (newest loaded_at wins, so
-    several batches at once give the same rows as one at a time).  Each
-    commit rewrites only the ``order_date`` partitions holding an incoming
-    line or an older copy of one, then records its last batch date; a stop
-    at any point resumes after the last recorded date, and re-applying a
-    batch changes nothing.  Returns the number of commits made.
+    recorded under ``state_path``, applied in date order;
+    ``dates_per_commit`` consecutive batches form one commit (newest
+    loaded_at wins, so several batches at once give the same rows as one at
+    a time).
+
+    The table is merge-on-read: a commit appends only its own newest row per
+    line to ``log/batch_date=<last date>``, so its cost follows the size of
+    the batch, not of the table (late loads and re-exports reach back months
+    of order dates, which a rewrite-in-place merge would rewrite every time).
+    Every ``compact_every`` commits the base and the log after it are folded
+    into a new base snapshot.  Each commit then appends a progress record;
+    a stop at any point resumes after the last recorded date.  Applying a
+    batch twice adds rows identical to stored ones, which the newest-load
+    merge collapses, so it changes nothing.  Returns the number of commits.
     """
     spark = raw.sparkSession
-    typed = typed_order_lines(raw).withColumn("batch_date", F.to_date("loaded_at"))
-    done = _read_progress(spark, state_path)
-    pending = typed.select("batch_date").distinct()
+    typed = typed_order_lines(raw)
+    progress = _read_progress(spark, state_path)
+    done = progress["last_batch_date"] if progress is not None else None
+    base_date = progress["base_date"] if progress is not None else None
+    base_path = progress["base_path"] if progress is not None else None
+    pending = typed.select(F.to_date("loaded_at").alias("batch_date")).distinct()
     if done is not None:
         pending = pending.where(F.col("batch_date") > F.lit(done))
     # One value per calendar day of loads: bounded by the span of days, not by data volume.
     dates = [r["batch_date"] for r in pending.orderBy("batch_date").collect()]
     groups = [dates[i:i + dates_per_commit] for i in range(0, len(dates), dates_per_commit)]
-    commits = 0
+    commits = since_compaction = 0
     for group in groups:
         if max_commits is not None and commits >= max_commits:
             break
-        incoming = latest_per_line_with_load(typed.where(F.col("batch_date").isin(group)))
-        if _table_exists(spark, table_path):
-            stored = spark.read.parquet(table_path)
-            touched = (stored.select("line_id", "order_date")
-                       .join(incoming.select("line_id"), "line_id", "left_semi").select("order_date")
-                       .union(incoming.select("order_date")).distinct())
-            old = stored.join(touched, "order_date", "left_semi")
-            merged = latest_per_line_with_load(old.unionByName(incoming))
-        else:
-            merged = incoming
-        # Materialise the merged partitions before they replace the ones they were read from.
-        merged = merged.checkpoint(eager=True)
-        (merged.repartition("order_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("order_date").parquet(table_path))
-        _write_progress(spark, state_path, group[-1])
+        start = datetime.datetime.combine(group[0], datetime.time())
+        end = datetime.datetime.combine(group[-1] + datetime.timedelta(days=1), datetime.time())
+        # A range on the raw column reaches the Parquet scan as a pushed filter.
+        batch = typed.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+        incoming = latest_per_line_with_load(batch).withColumn("batch_date", F.lit(group[-1]))
+        (incoming.write.mode("append").partitionBy("batch_date").parquet(f"{table_path}/log"))
         commits += 1
+        since_compaction += 1
+        if since_compaction >= compact_every:
+            current = _merged_view(spark, table_path, {"base_date": base_date, "base_path": base_path})
+            base_date = group[-1]
+            base_path = f"{table_path}/base/{base_date.isoformat()}-{uuid.uuid4().hex[:12]}"
+            current.write.parquet(base_path)
+            since_compaction = 0
+        _append_progress(spark, state_path, group[-1], base_date, base_path)
     return commits
 
 
-def latest_per_line_with_load(typed):
-    """Newest load per line_id, keeping ``loaded_at`` so later merges can compare loads."""
-    payload = [c for c in ORDER_LINE_COLUMNS if c != "line_id"] + ["loaded_at"]
-    newest = F.max_by(F.struct(*payload), F.col("loaded_at"))
-    return (typed.groupBy("line_id").agg(newest.alias("r"))
-            .select("line_id", *[F.col(f"r.{c}").alias(c) for c in payload]))
-
-
-def read_merged_order_lines(spark, table_path: str):
+def read_merged_order_lines(spark, table_path: str, state_path: str):
     """The merged table with the columns of the current order-line table."""
-    return spark.read.parquet(table_path).select(*ORDER_LINE_COLUMNS)
+    view = _merged_view(spark, table_path, _read_progress(spark, state_path))
+    if view is None:
+        raise FileNotFoundError(f"no merged order lines under {table_path}")
+    return view.select(*ORDER_LINE_COLUMNS)
