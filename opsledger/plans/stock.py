@@ -24,12 +24,16 @@ MAX_DIMENSION_ROWS = 10_000
 class StockInputs:
     """Lazily built shared inputs of the stock jobs for one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, files: DataFrame | None = None,
+                 lines: DataFrame | None = None, office_cells: DataFrame | None = None):
+        """Inputs of one data folder; ``files``, ``lines`` and ``office_cells`` may replace its tables
+        (a stream passes the files that have arrived so far)."""
         prepare_session(spark)
         self.t = Tables(spark, data_dir)
         self.catalog = self.t.product_catalog
-        self.files = self.t.inventory_files
-        self.lines = self.t.inventory_lines
+        self.files = files if files is not None else self.t.inventory_files
+        self.lines = lines if lines is not None else self.t.inventory_lines
+        self.office_cells = office_cells if office_cells is not None else self.t.office_cells
 
     # fixed dimensions
     def catalog_rows(self) -> list:
@@ -84,10 +88,10 @@ class StockInputs:
 
     # office sheets
     def sheet_list(self) -> DataFrame:
-        return sh.sheets(self.t.office_cells)
+        return sh.sheets(self.office_cells)
 
     def categories(self) -> DataFrame:
-        return sh.land_office_sheets(self.t.office_cells)
+        return sh.land_office_sheets(self.office_cells)
 
     def combined(self) -> DataFrame:
         return cl.combine_locations(self.breakdown(), self.sheet_list(), self.categories())
@@ -227,7 +231,11 @@ def weeks_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = StockInputs(spark, data_dir)
+    return close_from_inputs(StockInputs(spark, data_dir))
+
+
+def close_from_inputs(s: StockInputs) -> DataFrame:
+    """Month-end close rows over whatever files, lines and sheets ``s`` holds."""
     return cl.month_end_close(s.picks(), s.walked(), s.breakdown(), s.sheet_list(), s.categories(),
                               s.t.unit_values).select(*cl.CLOSE_COLUMNS)
 

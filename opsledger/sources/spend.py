@@ -38,15 +38,12 @@ def _latest_copy(items: DataFrame) -> DataFrame:
             .select("company_id", F.col("r.item").alias("item"), F.col("r.page_id").alias("page_id")))
 
 
-def card_items(card_pages: DataFrame) -> DataFrame:
-    """Card page items, latest copy per id, with amount and date resolved (before filtering)."""
-    items = card_pages.select("company_id", "page_id", "fetched_at", F.posexplode("items").alias("pos", "item"))
-    it = _latest_copy(items)
+def card_fields() -> list:
+    """Typed card columns of one exploded ``item`` (before any copy is chosen)."""
     posted = F.col("item.posted_at_date")
     raw_date = F.when(posted.isNull() | (posted == ""), F.col("item.initiated_at_date")).otherwise(posted)
     cents = F.col("item.amount.amount")
-    return it.select(
-        "company_id",
+    return [
         F.col("item.id").alias("txn_id"),
         parse_iso_date(raw_date).alias("txn_date"),
         F.col("item.description").alias("description"),
@@ -54,21 +51,24 @@ def card_items(card_pages: DataFrame) -> DataFrame:
         F.coalesce(_blank_to_null(F.col("item.merchant.mcc_description")), F.lit("Uncategorized")).alias("category"),
         F.lit("card").alias("source"),
         F.when(cents.isNull(), "missing_amount").alias("_amount_issue"),
-    )
+        (cents > 0).alias("_is_spend"),
+    ]
+
+
+def card_items(card_pages: DataFrame) -> DataFrame:
+    """Card page items, latest copy per id, with amount and date resolved (before filtering)."""
+    items = card_pages.select("company_id", "page_id", "fetched_at", F.posexplode("items").alias("pos", "item"))
+    return _latest_copy(items).select("company_id", *card_fields())
 
 
 def _date_before_t(c):
     return parse_iso_date(F.substring_index(c, "T", 1))
 
 
-def bank_items(bank_pages: DataFrame) -> DataFrame:
-    """Bank transactions, latest copy per id, sign flipped for money out (before filtering)."""
-    items = bank_pages.select("company_id", "page_id", "fetched_at",
-                              F.posexplode("transactions").alias("pos", "item"))
-    it = _latest_copy(items)
+def bank_fields() -> list:
+    """Typed bank columns of one exploded ``item``; money out becomes a positive amount."""
     amount = F.col("item.amount")
-    return it.select(
-        "company_id",
+    return [
         F.col("item.id").alias("txn_id"),
         F.coalesce(_date_before_t(F.col("item.postedAt")), _date_before_t(F.col("item.createdAt"))).alias("txn_date"),
         F.coalesce(_blank_to_null(F.col("item.bankDescription")), _blank_to_null(F.col("item.note")),
@@ -78,21 +78,31 @@ def bank_items(bank_pages: DataFrame) -> DataFrame:
         F.lit("bank").alias("source"),
         F.when(amount.isNull(), "missing_amount").alias("_amount_issue"),
         (amount < 0).alias("_is_spend"),
-    )
+    ]
+
+
+def bank_items(bank_pages: DataFrame) -> DataFrame:
+    """Bank transactions, latest copy per id, sign flipped for money out (before filtering)."""
+    items = bank_pages.select("company_id", "page_id", "fetched_at",
+                              F.posexplode("transactions").alias("pos", "item"))
+    return _latest_copy(items).select("company_id", *bank_fields())
+
+
+def reject_reason() -> "F.Column":
+    """Why a classified item is rejected (null when kept): no amount, or a spend row with no valid date."""
+    return (F.when(F.col("_amount_issue").isNotNull(), F.col("_amount_issue"))
+            .when(F.col("_is_spend") & F.col("txn_date").isNull(), "bad_date"))
 
 
 def _classified(card_pages: DataFrame | None, bank_pages: DataFrame | None) -> DataFrame:
     """All items of both feeds with a reject reason (null when kept) and a spend flag."""
     frames = []
     if card_pages is not None:
-        c = card_items(card_pages).withColumn("_is_spend", F.col("amount") > 0)
-        frames.append(c)
+        frames.append(card_items(card_pages))
     if bank_pages is not None:
         frames.append(bank_items(bank_pages))
     allx = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    reason = (F.when(F.col("_amount_issue").isNotNull(), F.col("_amount_issue"))
-              .when(F.col("_is_spend") & F.col("txn_date").isNull(), "bad_date"))
-    return allx.withColumn("reject_reason", reason)
+    return allx.withColumn("reject_reason", reject_reason())
 
 
 def land_spend_transactions(card_pages: DataFrame | None, bank_pages: DataFrame | None) -> DataFrame:

@@ -1,0 +1,39 @@
+"""Micro-batch state kept as Parquet folders of rows tagged with the batch that wrote them.
+
+A ``foreachBatch`` handler may run again for the same batch id after a
+failure or a restart from the checkpoint.  Every state folder here is
+append-only and tagged with ``batch_id``; batch N reads only rows of
+batches before N, so a rerun computes and appends exactly the rows of its
+first attempt, and readers drop such repeats.  The folders live under the
+shared folder the caller names, next to the stream's checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class BatchLog:
+    """One append-only state folder partitioned by ``batch_id``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.full_schema = f"{schema}, batch_id BIGINT"
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy("batch_id").parquet(self.path))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Rows of every batch (or of batches before ``before``), repeats of a rerun batch removed."""
+        try:
+            df = self.spark.read.schema(self.full_schema).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.full_schema).drop("batch_id")
+        if before is not None:
+            df = df.where(F.col("batch_id") < before)
+        return df.dropDuplicates().drop("batch_id")

@@ -8,7 +8,8 @@ from opsledger.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     path = str(tmp_path_factory.mktemp("checkpoints"))
-    s = build_session("local[4]", shuffle_partitions=8, app_name="opsledger-tests", checkpoint_dir=path)
+    s = build_session("local[4]", shuffle_partitions=8, app_name="opsledger-tests", checkpoint_dir=path,
+                      extra_conf={"spark.driver.memory": "8g"})
     yield s
     s.stop()
 
