@@ -7,6 +7,8 @@ fact table stays distributed.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,23 +38,40 @@ class StockInputs:
         self.office_cells = office_cells if office_cells is not None else self.t.office_cells
 
     # fixed dimensions
-    def catalog_rows(self) -> list:
+    @cached_property
+    def _catalog_rows(self) -> list:
         return collect_bounded(self.catalog.select("sku"), MAX_DIMENSION_ROWS, "product_catalog")
 
-    def class_rows(self) -> list:
+    @cached_property
+    def _class_rows(self) -> list:
         return collect_bounded(cl.stock_classes(self.catalog).select("condition", "model").distinct()
                                .orderBy("condition", "model"), MAX_DIMENSION_ROWS, "stock classes")
 
-    def models(self) -> list[str]:
+    @cached_property
+    def _models(self) -> list[str]:
         rows = collect_bounded(self.catalog.where(F.col("model").isNotNull()).select("model").distinct()
                                .orderBy("model"), MAX_DIMENSION_ROWS, "catalog models")
         return [r["model"] for r in rows]
 
-    def new_models(self) -> list[str]:
+    @cached_property
+    def _new_models(self) -> list[str]:
         rows = collect_bounded(cl.new_unit_models(self.catalog).select("model").distinct().orderBy("model"),
                                MAX_DIMENSION_ROWS, "new-unit models")
         return [r["model"] for r in rows]
 
+    # Each bounded dimension list is collected once per set of inputs.
+    def catalog_rows(self) -> list:
+        return self._catalog_rows
+
+    def class_rows(self) -> list:
+        return self._class_rows
+
+    def models(self) -> list[str]:
+        return self._models
+
+    def new_models(self) -> list[str]:
+        return self._new_models
+
     # status snapshots
     def status_manifest(self) -> DataFrame:
         return src.status_file_manifest(self.files)
