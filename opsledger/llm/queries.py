@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.llm import exact_dedup, language_id, license_scan, packing, simhash, token_files, url_reputation
+from opsledger.llm import (byte_bpe, exact_dedup, language_id, license_scan, packing, simhash, token_files, url_reputation,
+                            vector_dedup)
 from opsledger.llm.batches import prepare_workers
 from opsledger.session import run_dir, table_path
 
@@ -21,6 +22,12 @@ def word_vocabulary(folder: str | None = None) -> str:
         return file.read()
 
 
+def byte_vocabulary(folder: str | None = None) -> bytes:
+    """The ranks of the multilingual byte-level vocabulary."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare_workers(spark)
     return spark.read.parquet(table_path(data_dir, name))
@@ -69,3 +76,15 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels")
     bad = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     return url_reputation.judge(table(spark, data_dir, "pages"), bad)
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every document and the digest of what they decode to."""
+    coded = byte_bpe.encode_and_decode(table(spark, data_dir, "documents"), byte_vocabulary())
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.9."""
+    return vector_dedup.near_duplicates(spark, table(spark, data_dir, "embeddings"))
