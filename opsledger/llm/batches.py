@@ -33,9 +33,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             at = end
 
 
+def texts(batch: pa.RecordBatch, column: str = "text") -> pa.StringArray:
+    """The texts of a batch; null counts as empty."""
+    return pc.fill_null(batch.column(column), "")
+
+
 def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The UTF-8 bytes of each text; null counts as empty."""
-    return pc.fill_null(batch.column(column).cast(pa.binary()), b"").to_pylist()
+    return texts(batch, column).cast(pa.binary()).to_pylist()
 
 
 def task_number() -> int:

@@ -99,8 +99,6 @@ class ByteBPE:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [self.split(text) for text in texts]
         new = set().union(*split) - self.known.keys()
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known, new = {}, set().union(*split)
         unmerged = []
         for piece in new:
             rank = self.ranks.get(piece.encode())
@@ -111,7 +109,10 @@ class ByteBPE:
         if unmerged:
             self.known.update(zip(unmerged, self._merge([x.encode() for x in unmerged]), strict=True))
         known = self.known
-        return [b"".join([known[piece] for piece in pieces]) for pieces in split]
+        ids = [b"".join([known[piece] for piece in pieces]) for pieces in split]
+        while len(known) > CACHED_PIECES:  # frequent pieces turn up first and stay
+            known.popitem()
+        return ids
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each row of ids stands for."""

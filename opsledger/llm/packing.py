@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsledger.llm.batches import saved, task_number, text_bytes, text_slices
-from opsledger.llm.word_tokens import encoder
+from opsledger.llm.batches import saved, task_number, text_slices, texts
+from opsledger.llm.word_tokens import SLICE_BYTES, encoder
 
 ENCODED = "part long, first long, doc_id long, doc_tokens long, ids binary"
 
@@ -28,8 +28,8 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, total = encoder(shared.value), task_number(), 0
-        for batch in text_slices(batches):
-            ids = [x + end for x in words.encode(text_bytes(batch))]
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+            ids = [x + end for x in words.encode(texts(batch))]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             first = total + np.cumsum(sizes) - sizes
             total += int(sizes.sum())

@@ -21,9 +21,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.llm.batches import task_number, text_bytes, text_slices
+from opsledger.llm.batches import task_number, text_slices, texts
 from opsledger.llm.packing import task_offsets
-from opsledger.llm.word_tokens import encoder
+from opsledger.llm.word_tokens import SLICE_BYTES, encoder
 
 BLOCK_IDS = 1 << 16
 BLOCKS = ("part long, block long, first long, n_ids long, planes array<binary>, "
@@ -89,8 +89,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, blocks = encoder(shared.value), _Blocks(task_number(), bits)
-        for batch in text_slices(batches):
-            ids = words.encode(text_bytes(batch))
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+            ids = words.encode(texts(batch))
             rows = [row for doc, x in zip(batch.column("doc_id").to_pylist(), ids, strict=True)
                     for row in blocks.add(doc, x + end)]
             if rows:
