@@ -4,7 +4,7 @@ import corpus_pipeline
 def test_each_stage_keeps_one_of_each(spark, documents):
     long = " ".join(f"word{i % 97} and more" for i in range(300))
     texts = [None, "12345 !!!", "The same text.", "the SAME text.", long, long + " end", "Another text altogether."]
-    docs = documents(texts)
+    docs = documents(texts).selectExpr("*", "'en' AS lang")
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         columns = docs.columns
@@ -15,4 +15,4 @@ def test_each_stage_keeps_one_of_each(spark, documents):
     pieces = corpus_pipeline.packed(spark, docs, "").collect()
     assert {r.doc_id for r in pieces} == {3, 4, 6}
     for name, stage in corpus_pipeline.STAGES:
-        assert stage(spark, documents(["x"]).limit(0), "").count() == 0, name
+        assert stage(spark, documents(["x"]).selectExpr("*", "'en' AS lang").limit(0), "").count() == 0, name
