@@ -47,49 +47,43 @@ def new_unit_models(catalog: DataFrame) -> DataFrame:
     return catalog.where(cond).select("sku", "model").distinct()
 
 
-def pairs_literal(rows: list, fields: list[str]) -> Column:
-    """An array-of-struct literal from a bounded dimension collected by the caller."""
-    return F.array(*[F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows])
-
-
-def warehouse_breakdown(report_rows: DataFrame, reports: DataFrame, classes: DataFrame, class_rows: list) -> DataFrame:
+def warehouse_breakdown(report_rows: DataFrame, reports: DataFrame, classes: DataFrame) -> DataFrame:
     """Units per company, report date, condition and model (sum of qty truncated; 0 when absent).
 
     ``report_rows`` are the snapshot lines of the last-arriving file of each
     report and ``reports`` the (company_id, report_date) list.  Every report
     gets a row for each (condition, model) of the catalog.
     """
-    sums = (report_rows.join(F.broadcast(classes), "sku")
+    sums = (report_rows.join(classes, "sku")
             .groupBy("company_id", "report_date", "condition", "model").agg(F.sum("qty").alias("q")))
-    grid = reports.select("company_id", "report_date",
-                          F.inline(pairs_literal(class_rows, ["condition", "model"])))
+    grid = reports.select("company_id", "report_date").crossJoin(classes.select("condition", "model").distinct())
     return (grid.join(sums, ["company_id", "report_date", "condition", "model"], "left")
             .select("company_id", "report_date", "condition", "model",
                     F.coalesce(F.col("q").cast("bigint"), F.lit(0).cast("bigint")).alias("units")))
 
 
-def open_purchase_orders(report_rows: DataFrame, reports: DataFrame, catalog: DataFrame, models: list[str]) -> DataFrame:
+def open_purchase_orders(report_rows: DataFrame, reports: DataFrame, catalog: DataFrame) -> DataFrame:
     """Open-PO units per company, report date and catalog model; missing or unparseable counts 0."""
     sku_model = catalog.where(F.col("model").isNotNull()).select("sku", "model")
-    sums = (report_rows.join(F.broadcast(sku_model), "sku")
+    sums = (report_rows.join(sku_model, "sku")
             .groupBy("company_id", "report_date", "model")
             .agg(F.sum(F.coalesce("open_po", F.lit(0.0))).alias("open_po")))
-    grid = reports.select("company_id", "report_date", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
+    grid = reports.select("company_id", "report_date").crossJoin(sku_model.select("model").distinct())
     return (grid.join(sums, ["company_id", "report_date", "model"], "left")
             .select("company_id", "report_date", "model", F.coalesce("open_po", F.lit(0.0)).alias("open_po")))
 
 
-def flow_totals(flows: DataFrame, manifest: DataFrame, new_models: DataFrame, models: list[str]) -> DataFrame:
+def flow_totals(flows: DataFrame, manifest: DataFrame, new_models: DataFrame) -> DataFrame:
     """Shipped and received new units per company, day and model from the accepted files.
 
     Each accepted file's sum is truncated toward zero; a feed with no
     accepted file that day contributes 0.
     """
-    per_file = (flows.join(F.broadcast(new_models), "sku")
+    per_file = (flows.join(new_models, "sku")
                 .groupBy("company_id", "report_date", "model", "feed").agg(F.sum("qty").alias("q"))
                 .withColumn("q", F.col("q").cast("bigint")))
     days = manifest.where("accepted").select("company_id", "report_date").distinct()
-    grid = days.select("company_id", "report_date", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
+    grid = days.crossJoin(new_models.select("model").distinct())
     piv = (per_file.groupBy("company_id", "report_date", "model")
            .agg(F.sum(F.when(F.col("feed") == "shipped", F.col("q"))).alias("shipped"),
                 F.sum(F.when(F.col("feed") == "received", F.col("q"))).alias("received")))
@@ -258,11 +252,11 @@ def valuation(units_long: DataFrame, keys: list[str], unit_values: DataFrame) ->
 
     Each input row is copied to its measures, to its location and 'all', and
     to its model and 'all' (at most 3 x 2 x 2 copies), then one aggregation
-    forms every total.  Only new and open-box units carry value; a missing
-    unit value makes the value null.
+    forms every total.  Only new and open-box units carry value, so warranty
+    units are worth 0; a missing unit value makes the value null.
     """
     uv = unit_values.select("model", "condition", "unit_cost", "unit_retail")
-    r = units_long.join(F.broadcast(uv), ["model", "condition"], "left")
+    r = units_long.join(uv, ["model", "condition"], "left")
     measures = F.filter(F.array(*[F.when(F.array_contains(F.array(*[F.lit(c) for c in conds]), F.col("condition")),
                                          F.lit(m)) for m, conds in MEASURES.items()]), lambda x: x.isNotNull())
     r = (r.withColumn("measure", F.explode(measures))
@@ -271,7 +265,7 @@ def valuation(units_long: DataFrame, keys: list[str], unit_values: DataFrame) ->
     valued = F.col("condition").isin(*VALUED_CONDITIONS)
 
     def value(price: str) -> Column:
-        amount = F.sum(F.when(valued, F.col("units") * F.col(price)))
+        amount = F.sum(F.when(valued, F.col("units") * F.col(price)).otherwise(0))
         missing = F.count_if(valued & F.col(price).isNull()) > 0
         return F.when(missing, F.lit(None)).otherwise(amount).cast("decimal(38,2)")
 

@@ -19,11 +19,6 @@ WINDOW_SNAPSHOTS = 4
 HEALTHY_LABEL = "all inventory healthy"
 
 
-def catalog_skus_literal(catalog_rows: list) -> Column:
-    """An array literal of (sku) from a bounded, fixed catalog collected by the caller."""
-    return F.array(*[F.lit(r["sku"]) for r in catalog_rows]).cast("array<string>")
-
-
 def report_seq(snapshots: DataFrame) -> DataFrame:
     """(company_id, report_date, seq): a company's distinct report dates numbered from 1."""
     dates = snapshots.select("company_id", "report_date").distinct()
@@ -33,7 +28,7 @@ def report_seq(snapshots: DataFrame) -> DataFrame:
 def sku_per_report(snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
     """One quantity per company, report and non-excluded SKU: the last row of the file wins."""
     excluded = catalog.where("is_excluded").select("sku")
-    s = snapshots.join(F.broadcast(excluded), "sku", "left_anti")
+    s = snapshots.join(excluded, "sku", "left_anti")
     return (s.groupBy("company_id", "report_date", "sku")
             .agg(F.max_by("qty", "row_no").alias("qty"),
                  F.max_by("description", F.when(F.col("description").isNotNull(), F.col("row_no")))
@@ -72,23 +67,22 @@ def _flag(runway: Column, lead: Column) -> Column:
             .when(buffer < 4, "SOON").otherwise("OK"))
 
 
-def inventory_health_seq(snapshots: DataFrame, catalog: DataFrame, catalog_rows: list,
+def inventory_health_seq(snapshots: DataFrame, catalog: DataFrame,
                          default_lead: int = DEFAULT_LEAD_WEEKS) -> DataFrame:
     """inventory_health with the report ``seq`` kept for the look-back reports."""
     per_sku = sku_per_report(snapshots, catalog)
     seqs = report_seq(per_sku)
     measured = burn_windows(per_sku, seqs)
-    # Catalog SKUs absent from a report are added with zero stock and burn.
+    # Catalog SKUs absent from a report are added with zero stock and burn: the result holds every SKU in every report.
     reports = seqs.where(F.col("seq") >= 2)
-    listed = reports.select("company_id", "report_date", "seq",
-                            F.explode(catalog_skus_literal(catalog_rows)).alias("sku"))
+    listed = reports.crossJoin(catalog.select("sku").distinct())
     added = (listed.join(measured.select("company_id", "seq", "sku"), ["company_id", "seq", "sku"], "left_anti")
              .select("company_id", "report_date", "seq", "sku", F.lit(0.0).alias("stock"),
                      F.lit(0.0).alias("burn")))
     allrows = measured.unionByName(added)
     cat = catalog.select("sku", F.col("product_name").alias("cat_name"), F.col("is_priority").alias("cat_pri"),
                          F.col("lead_time_weeks").alias("cat_lead"))
-    h = allrows.join(F.broadcast(cat), "sku", "left")
+    h = allrows.join(cat, "sku", "left")
     stock, burn = F.col("stock"), F.col("burn")
     runway = F.when((stock > 0) & (burn > 0), stock / burn)
     lead = F.coalesce(F.col("cat_lead"), F.lit(default_lead)).cast("int")
@@ -111,9 +105,9 @@ HEALTH_COLUMNS = ["company_id", "report_date", "sku", "product_name", "is_priori
                   "velocity_new"]
 
 
-def inventory_health(snapshots: DataFrame, catalog: DataFrame, catalog_rows: list) -> DataFrame:
+def inventory_health(snapshots: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per company, status report (seq >= 2) and SKU: stock, burn, runway, stockout, flag, velocity."""
-    return inventory_health_seq(snapshots, catalog, catalog_rows).select(*HEALTH_COLUMNS)
+    return inventory_health_seq(snapshots, catalog).select(*HEALTH_COLUMNS)
 
 
 def health_history_snapshot(health: DataFrame) -> DataFrame:
@@ -132,7 +126,7 @@ def active_items(health: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows worth showing: rounded burn > 0, stock >= 20, or a priority or modelled catalog SKU."""
     listed = catalog.where(F.col("is_priority") | F.col("model").isNotNull()).select(
         "sku", F.lit(True).alias("_listed"))
-    h = health.join(F.broadcast(listed), "sku", "left")
+    h = health.join(listed, "sku", "left")
     keep = (F.bround("burn", 1) > 0) | (F.col("stock") >= 20) | F.coalesce("_listed", F.lit(False))
     return (_ranked(h.where(keep), [F.desc("burn"), "sku"], None)
             .select("company_id", "report_date", "rank", "sku", "product_name", "stock", "burn", "reorder_flag"))
@@ -185,10 +179,15 @@ def critical_reorders(health: DataFrame, k: int = 3) -> DataFrame:
                     F.when(F.col("critical_count") == 0, F.lit(HEALTHY_LABEL)).otherwise(names).alias("names")))
 
 
-def stock_drop_alerts(health_seq: DataFrame, k: int = 5, threshold: float = -40.0) -> DataFrame:
-    """Stock change against report seq max(s-4, 1), for SKUs in both; below -40% is an alert."""
-    cur = health_seq.withColumn("base_seq", F.greatest(F.col("seq") - 4, F.lit(1)))
-    base = health_seq.select("company_id", "sku", F.col("seq").alias("base_seq"), F.col("stock").alias("old_stock"))
+def stock_drop_alerts(snapshots: DataFrame, catalog: DataFrame, k: int = 5, threshold: float = -40.0) -> DataFrame:
+    """Stock change against report seq max(s-4, 1), for SKUs in both; below -40% is an alert.
+
+    The old stock comes from the snapshots themselves, as health rows start at the second report.
+    """
+    cur = inventory_health_seq(snapshots, catalog).withColumn("base_seq", F.greatest(F.col("seq") - 4, F.lit(1)))
+    per_sku = sku_per_report(snapshots, catalog)
+    base = per_sku.join(report_seq(per_sku), ["company_id", "report_date"]).select(
+        "company_id", "sku", F.col("seq").alias("base_seq"), F.col("qty").alias("old_stock"))
     j = cur.join(base, ["company_id", "sku", "base_seq"]).where(F.col("old_stock") > 0)
     j = j.withColumn("change_pct", (F.col("stock") - F.col("old_stock")) / F.col("old_stock") * 100.0)
     return (_ranked(j.where(F.col("change_pct") < threshold), [F.desc("burn"), "sku"], k)

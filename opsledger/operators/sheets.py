@@ -165,7 +165,7 @@ def latest_sheet(sheet_list: DataFrame) -> DataFrame:
 
 
 def align_accessories(latest_stock: DataFrame, sections: DataFrame, latest_sheets: DataFrame,
-                      accessory_map: DataFrame, warehouse_only_labels: list[str]) -> DataFrame:
+                      accessory_map: DataFrame) -> DataFrame:
     """Office accessory labels beside the warehouse on-hand of their mapped SKUs.
 
     ``latest_stock`` is (company_id, sku, qty) of each company's latest
@@ -174,19 +174,18 @@ def align_accessories(latest_stock: DataFrame, sections: DataFrame, latest_sheet
     on the sheet are appended with a null office count.
     """
     amap = accessory_map.select(F.lower(strip_ws("label")).alias("key"), "sku").distinct()
-    stock_by_key = (latest_stock.join(F.broadcast(amap), "sku")
+    stock_by_key = (latest_stock.join(amap, "sku")
                     .groupBy("company_id", "key").agg(F.sum("qty").alias("warehouse")))
     mapped_keys = amap.select("key").distinct().withColumn("mapped", F.lit(True))
     office = (sections.join(latest_sheets, ["company_id", "sheet_id"], "left_semi")
               .select("company_id", "label", F.col("count").alias("office"), F.lower(strip_ws("label")).alias("key")))
-    on_sheet = (office.join(F.broadcast(mapped_keys), "key", "left").join(stock_by_key, ["company_id", "key"], "left")
+    on_sheet = (office.join(mapped_keys, "key", "left").join(stock_by_key, ["company_id", "key"], "left")
                 .select("company_id", "label", "office",
                         F.when(F.col("mapped").isNotNull(), F.coalesce("warehouse", F.lit(0.0)))
                         .otherwise(F.lit(0.0)).alias("warehouse"),
                         F.coalesce("mapped", F.lit(False)).alias("mapped")))
     companies = latest_stock.select("company_id").union(latest_sheets.select("company_id")).distinct()
-    extra_labels = F.array(*[F.lit(x) for x in warehouse_only_labels]).cast("array<string>")
-    extra = companies.select("company_id", F.explode(extra_labels).alias("label"))
+    extra = companies.crossJoin(accessory_map.where("warehouse_only").select("label").distinct())
     extra = extra.withColumn("key", F.lower(strip_ws("label")))
     extra = (extra.join(office.select("company_id", "key"), ["company_id", "key"], "left_anti")
              .join(stock_by_key, ["company_id", "key"], "left")

@@ -1,27 +1,21 @@
 """Stock, close and office-sheet jobs: each reads the landed tables of a data folder.
 
-The small fixed dimensions (catalog, accessory map) are read once per job
-with a checked row bound and used as literals or broadcast sides; every
-fact table stays distributed.
+Dimensions such as the catalog are joined like any other table, so Spark
+decides by their size whether to broadcast them.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.operators import close as cl
 from opsledger.operators import inventory as inv
 from opsledger.operators import sheets as sh
-from opsledger.session import collect_bounded, prepare_session
+from opsledger.session import prepare_session
 from opsledger.sources import stock as src
 from opsledger.sources.tables import Tables
 
-# Upper bound on rows of a fixed dimension inlined into a plan.
-MAX_DIMENSION_ROWS = 10_000
-
 
 class StockInputs:
     """Lazily built shared inputs of the stock jobs for one data folder."""
@@ -37,41 +31,6 @@ class StockInputs:
         self.lines = lines if lines is not None else self.t.inventory_lines
         self.office_cells = office_cells if office_cells is not None else self.t.office_cells
 
-    # fixed dimensions
-    @cached_property
-    def _catalog_rows(self) -> list:
-        return collect_bounded(self.catalog.select("sku"), MAX_DIMENSION_ROWS, "product_catalog")
-
-    @cached_property
-    def _class_rows(self) -> list:
-        return collect_bounded(cl.stock_classes(self.catalog).select("condition", "model").distinct()
-                               .orderBy("condition", "model"), MAX_DIMENSION_ROWS, "stock classes")
-
-    @cached_property
-    def _models(self) -> list[str]:
-        rows = collect_bounded(self.catalog.where(F.col("model").isNotNull()).select("model").distinct()
-                               .orderBy("model"), MAX_DIMENSION_ROWS, "catalog models")
-        return [r["model"] for r in rows]
-
-    @cached_property
-    def _new_models(self) -> list[str]:
-        rows = collect_bounded(cl.new_unit_models(self.catalog).select("model").distinct().orderBy("model"),
-                               MAX_DIMENSION_ROWS, "new-unit models")
-        return [r["model"] for r in rows]
-
-    # Each bounded dimension list is collected once per set of inputs.
-    def catalog_rows(self) -> list:
-        return self._catalog_rows
-
-    def class_rows(self) -> list:
-        return self._class_rows
-
-    def models(self) -> list[str]:
-        return self._models
-
-    def new_models(self) -> list[str]:
-        return self._new_models
-
     # status snapshots
     def status_manifest(self) -> DataFrame:
         return src.status_file_manifest(self.files)
@@ -89,8 +48,7 @@ class StockInputs:
         return self.snapshots().join(self.report_files().select("file_id"), "file_id", "left_semi")
 
     def breakdown(self) -> DataFrame:
-        return cl.warehouse_breakdown(self.report_rows(), self.reports(), cl.stock_classes(self.catalog),
-                                      self.class_rows())
+        return cl.warehouse_breakdown(self.report_rows(), self.reports(), cl.stock_classes(self.catalog))
 
     # daily flows
     def flow_manifest(self) -> DataFrame:
@@ -100,7 +58,7 @@ class StockInputs:
         return src.land_stock_flows(self.files, self.lines, self.flow_manifest())
 
     def flow_totals(self) -> DataFrame:
-        return cl.flow_totals(self.flows(), self.flow_manifest(), cl.new_unit_models(self.catalog), self.new_models())
+        return cl.flow_totals(self.flows(), self.flow_manifest(), cl.new_unit_models(self.catalog))
 
     def covered(self) -> DataFrame:
         return cl.covered_days(self.flow_manifest())
@@ -125,7 +83,7 @@ class StockInputs:
         return cl.walk_back_to_close(self.picks(), self.breakdown(), self.flow_totals(), self.covered())
 
     def health_seq(self) -> DataFrame:
-        return inv.inventory_health_seq(self.report_rows(), self.catalog, self.catalog_rows())
+        return inv.inventory_health_seq(self.report_rows(), self.catalog)
 
 
 # ---- landing
@@ -177,7 +135,8 @@ def critical_reorders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inv.stock_drop_alerts(StockInputs(spark, data_dir).health_seq())
+    s = StockInputs(spark, data_dir)
+    return inv.stock_drop_alerts(s.report_rows(), s.catalog)
 
 
 def burn_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +162,7 @@ def warehouse_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     s = StockInputs(spark, data_dir)
-    return cl.open_purchase_orders(s.report_rows(), s.reports(), s.catalog, s.models())
+    return cl.open_purchase_orders(s.report_rows(), s.reports(), s.catalog)
 
 
 def flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,10 +252,8 @@ def _align_accessories(s: StockInputs) -> DataFrame:
     stock = (s.snapshots().join(latest.select("file_id"), "file_id", "left_semi")
              .groupBy("company_id", "sku").agg(F.sum("qty").alias("qty")))
     amap = s.t.accessory_map
-    wh_only = collect_bounded(amap.where("warehouse_only").select("label").distinct().orderBy("label"),
-                              MAX_DIMENSION_ROWS, "accessory_map")
     return sh.align_accessories(stock, sh.sheet_section_rows(s.t.office_cells), sh.latest_sheet(s.sheet_list()),
-                                amap, [r["label"] for r in wh_only])
+                                amap)
 
 
 def align_accessories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +273,7 @@ def inventory_position_tables(spark: SparkSession, data_dir: str) -> dict[str, D
                  F.max(F.when(F.col("measure") == "sellable", F.col("cost_value"))).alias("cost_value"),
                  F.max(F.when(F.col("measure") == "sellable", F.col("retail_value"))).alias("retail_value")))
     ok = s.combined().join(latest, keys, "left_semi").groupBy(*keys).agg(F.max("office_ok").alias("office_ok"))
-    po = (cl.open_purchase_orders(s.report_rows(), latest, s.catalog, s.models())
+    po = (cl.open_purchase_orders(s.report_rows(), latest, s.catalog)
           .groupBy(*keys).agg(F.sum("open_po").alias("open_po")))
     cover = cl.weeks_of_cover(val, s.flow_totals()).drop("sellable")
     position = (latest.join(head, keys, "left").join(ok, keys, "left").join(po, keys, "left")

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -82,17 +82,5 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small dimension, failing loudly if it is not small.
-
-    Used only for fixed dimension tables (catalog models, office labels) whose
-    size does not grow with the facts; the bound is checked, not assumed.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to inline it")
-    return rows
-
-
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
