@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsledger.functions.columns import week_start
 from opsledger.operators.sheets import office_pairs, office_units, sheet_asof
 
 # Catalog groups that classify warehouse stock, and the condition each stands for.
@@ -357,3 +358,25 @@ def month_end_close(picks: DataFrame, walked: DataFrame, breakdown: DataFrame, s
           ["new_units", "open_box_units", "warranty_units", "sellable_units", "census_units"]],
         F.when(has, F.col("cost_value")).alias("cost_value"), F.when(has, F.col("retail_value")).alias("retail_value"),
         F.when(has, F.coalesce("office_ok", F.lit(False))).alias("office_ok"))
+
+
+def unshipped_orders(lines: DataFrame, flows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Units ordered and shipped per company, SKU and week, with the running backlog.
+
+    ``shipped_days`` tells for how many days of the week a shipped file was accepted.
+    """
+    keys = ["company_id", "sku", "week"]
+    named = "sku is not null and trim(sku) != ''"
+    ordered = (lines.where("cancelled_at is null").where(named)
+               .groupBy("company_id", "sku", week_start("order_date").alias("week")).agg(F.sum("quantity").alias("ordered")))
+    shipped = (flows.where("feed = 'shipped'").where(named)
+               .groupBy("company_id", "sku", week_start("report_date").alias("week")).agg(F.sum("qty").alias("shipped")))
+    days = (manifest.where("accepted and feed = 'shipped'")
+            .groupBy("company_id", week_start("report_date").alias("week"))
+            .agg(F.count_distinct("report_date").cast("int").alias("shipped_days")))
+    j = (ordered.join(shipped, keys, "full").join(days, ["company_id", "week"], "left")
+         .select(*keys, F.coalesce("ordered", F.lit(0)).cast("bigint").alias("ordered"),
+                 F.coalesce("shipped", F.lit(0.0)).alias("shipped"), F.coalesce("shipped_days", F.lit(0)).alias("shipped_days")))
+    so_far = Window.partitionBy("company_id", "sku").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return j.select(*keys, "ordered", "shipped", F.sum(F.col("ordered") - F.col("shipped")).over(so_far).alias("backlog"),
+                    "shipped_days")

@@ -9,10 +9,14 @@ catalog is a small dimension that Spark broadcasts on its measured size.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsledger.functions.columns import pct_change, safe_ratio, week_start
+from opsledger.functions.columns import month_start, pct_change, safe_ratio, week_start
+from opsledger.sources.orders import land_order_lines
 
 MONEY = "decimal(38,2)"
 
@@ -316,3 +320,74 @@ def parse_scorecard_metrics(rows: DataFrame, key_map: dict[str, str] | None = No
                     parse_display_number("current_text").alias("value"))
     return (r.where(F.col("key").isNotNull() & F.col("value").isNotNull())
             .groupBy("report_id", "key").agg(F.max_by("value", "row_no").alias("value")))
+
+
+RESTATED = ["gross_core", "net_core", "gross_units", "cancelled_units", "order_count"]
+REPORT_HOUR = 10
+
+
+def sales_restatements(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Weekly totals from the loads known when the week was first reported, against those from all loads.
+
+    A week is reported at ``REPORT_HOUR`` on the Monday after it; a row counts
+    towards the first report if it was loaded by then.
+    """
+    due = F.to_timestamp_ntz(F.date_add(week_start(F.to_date("created_at")), 7).cast("string")) + F.expr(
+        f"INTERVAL {REPORT_HOUR} HOURS")
+
+    def weekly(rows: DataFrame, prefix: str) -> DataFrame:
+        totals = weekly_sales_summary(order_rollup_with_day(land_order_lines(rows), catalog))
+        return totals.select("company_id", "week", *[F.col(c).alias(f"{prefix}_{c}") for c in RESTATED])
+
+    j = weekly(raw.where(F.col("loaded_at") <= due), "first").join(weekly(raw, "current"), ["company_id", "week"], "full")
+    differs = [~F.col(f"first_{c}").eqNullSafe(F.col(f"current_{c}")) for c in RESTATED]
+    first, current = F.col("first_gross_core").cast("double"), F.col("current_gross_core").cast("double")
+    return j.select("company_id", "week", *[f"{side}_{c}" for c in RESTATED for side in ("first", "current")],
+                    F.when(first != 0, (current - first) / first * 100.0).alias("gross_change_pct"),
+                    reduce(or_, differs).alias("restated"))
+
+
+def monthly_gross_margin(lines: DataFrame, catalog: DataFrame, unit_values: DataFrame) -> DataFrame:
+    """Per company, month, condition and model: units, revenue, cost and margin of uncancelled lines.
+
+    SKUs outside the stock groups are ``other`` without a model; their cost is unknown, hence null.
+    """
+    groups = F.coalesce(F.col("sku_groups"), F.array().cast("array<string>"))
+    condition = (F.when(F.arrays_overlap(groups, F.array(F.lit("stock_new_core"), F.lit("stock_new_segment"))), "new")
+                 .when(F.array_contains(groups, "stock_open_box"), "open_box"))
+    kinds = catalog.select("sku", condition.alias("condition"), "model").where("condition is not null")
+    j = lines.where("cancelled_at is null").join(kinds, "sku", "left")
+    sold = (j.groupBy("company_id", month_start("order_date").alias("month"),
+                      F.coalesce("condition", F.lit("other")).alias("condition"), "model")
+            .agg(F.sum("quantity").cast("bigint").alias("units"),
+                 F.sum(F.col("price") * F.col("quantity")).cast(MONEY).alias("revenue")))
+    cost = sold.join(unit_values.select("model", "condition", "unit_cost"), ["model", "condition"], "left")
+    cost = cost.withColumn("cost", (F.col("units") * F.col("unit_cost")).cast(MONEY))
+    margin = F.col("revenue") - F.col("cost")
+    return cost.select("company_id", "month", "condition", "model", "units", "revenue", "cost",
+                       margin.cast(MONEY).alias("margin"),
+                       F.when(F.col("revenue") != 0, margin.cast("double") / F.col("revenue").cast("double") * 100.0)
+                       .alias("margin_pct"))
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of SKUs in the same order with their lift over chance, per company.
+
+    An order's SKUs are gathered once and paired there, so the work follows the
+    orders' own sizes and no SKU's orders are ever gathered in one task.
+    """
+    sold = lines.where("cancelled_at is null and quantity > 0 and trim(sku) != ''")
+    orders = sold.groupBy("company_id", "order_name").agg(F.sort_array(F.collect_set("sku")).alias("skus"))
+    totals = orders.groupBy("company_id").agg(F.count("*").alias("n_orders"))
+    each = orders.select("company_id", F.explode("skus").alias("sku")).groupBy("company_id", "sku").agg(
+        F.count("*").alias("n"))
+    first = orders.select("company_id", "skus", F.posexplode("skus").alias("at", "sku_a"))
+    pairs = first.select("company_id", "sku_a", F.explode(F.slice("skus", F.col("at") + 2, F.size("skus"))).alias("sku_b"))
+    both = pairs.groupBy("company_id", "sku_a", "sku_b").agg(F.count("*").alias("orders_both"))
+    return (both.join(each.select("company_id", F.col("sku").alias("sku_a"), F.col("n").alias("orders_a")),
+                      ["company_id", "sku_a"])
+            .join(each.select("company_id", F.col("sku").alias("sku_b"), F.col("n").alias("orders_b")),
+                  ["company_id", "sku_b"])
+            .join(totals, "company_id")
+            .select("company_id", "sku_a", "sku_b", "orders_both", "orders_a", "orders_b",
+                    (F.col("orders_both") * F.col("n_orders") / (F.col("orders_a") * F.col("orders_b"))).alias("lift")))

@@ -76,6 +76,24 @@ def sales_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sales_trends(weekly_sales_summary(spark, data_dir))
 
 
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's sales as first reported on the Monday after, beside what all loads say now."""
+    prepare_session(spark)
+    t = Tables(spark, data_dir)
+    return ops.sales_restatements(t.order_lines, t.product_catalog)
+
+
+def monthly_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue, production cost and margin of what was sold each month."""
+    t = Tables(spark, data_dir)
+    return ops.monthly_gross_margin(current_lines(spark, data_dir), t.product_catalog, t.unit_values)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products found in the same order, and how much more often than chance."""
+    return ops.bought_together(current_lines(spark, data_dir))
+
+
 def report_periods(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lines = current_lines(spark, data_dir)
     return ops.report_periods(lines, as_of or default_run_date(lines))
@@ -87,7 +105,7 @@ def format_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_weekly_sales_history(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Save one weekly sales snapshot per week; a rerun replaces the weeks it covers."""
+    """Save one weekly sales snapshot per week; a rerun replaces the companies and weeks it covers."""
     from opsledger.sources.history import write_period_snapshot
     write_period_snapshot(weekly_sales_summary(spark, data_dir), path, "week")
 
@@ -102,17 +120,17 @@ WEEKLY_SALES_SCHEMA = (
 def load_weekly_sales_history(spark: SparkSession, path: str, exclude_week=None, max_periods: int = 12) -> DataFrame:
     """Saved weekly sales snapshots: per company the newest ``max_periods`` weeks, rank 1 the oldest."""
     from opsledger.sources.history import load_history, read_period_snapshots
-    snaps = read_period_snapshots(spark, path, WEEKLY_SALES_SCHEMA)
+    snaps = read_period_snapshots(spark, path, WEEKLY_SALES_SCHEMA, "week")
     h = load_history(snaps, "week", max_periods=max_periods, exclude=exclude_week)
     return h.select("company_id", "week", "rank", *ops.WEEKLY_SALES_COLUMNS[2:])
 
 
-def upsert_order_lines(spark: SparkSession, data_dir: str, dates_per_commit: int = 31) -> DataFrame:
+def upsert_order_lines(spark: SparkSession, data_dir: str, dates_per_job: int | None = None) -> DataFrame:
     """Merge all order-line loads batch by batch into a fresh table, then read the table back."""
     from opsledger.session import run_dir
     from opsledger.sources import orders as src
     prepare_session(spark)
     base = run_dir(spark, "order_lines_merge")
     src.upsert_order_lines(Tables(spark, data_dir).order_lines, f"{base}/table", f"{base}/state",
-                           dates_per_commit=dates_per_commit)
+                           dates_per_job=dates_per_job)
     return src.read_merged_order_lines(spark, f"{base}/table", f"{base}/state")

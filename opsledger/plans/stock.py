@@ -14,6 +14,7 @@ from opsledger.operators import inventory as inv
 from opsledger.operators import sheets as sh
 from opsledger.session import prepare_session
 from opsledger.sources import stock as src
+from opsledger.sources.orders import land_order_lines
 from opsledger.sources.tables import Tables
 
 
@@ -103,6 +104,12 @@ def flow_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return StockInputs(spark, data_dir).flow_manifest().drop("sku_pos", "qty_pos")
 
 
+def log_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each emailed warehouse file was used and, if not, why."""
+    s = StockInputs(spark, data_dir)
+    return src.report_file_log(s.files, s.lines)
+
+
 # ---- stock health
 
 def inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +198,12 @@ def stock_ledger_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.stock_ledger_check(s.breakdown(), s.flow_totals(), s.covered())
 
 
+def unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units ordered in the store against units shipped by the warehouse, per SKU and week."""
+    s = StockInputs(spark, data_dir)
+    return cl.unshipped_orders(land_order_lines(s.t.order_lines), s.flows(), s.flow_manifest())
+
+
 def combine_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return StockInputs(spark, data_dir).combined()
 

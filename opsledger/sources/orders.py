@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.functions.columns import clean_sku
+from opsledger.session import path_exists, write_by_date
 
 ORDER_LINE_COLUMNS = [
     "line_id", "company_id", "order_name", "created_at", "cancelled_at", "order_date", "sku",
@@ -39,8 +41,8 @@ def typed_order_lines(raw: DataFrame) -> DataFrame:
 def latest_per_line(typed: DataFrame) -> DataFrame:
     """One row per line_id: the row with the greatest loaded_at.
 
-    A single hash aggregation on line_id (partial aggregation runs before the
-    shuffle).  Exact copies share line_id and loaded_at, so they collapse.
+    Copies of a line meet in one aggregation on line_id, partly before the
+    shuffle.  Exact copies share line_id and loaded_at, so they collapse.
     """
     payload = [c for c in ORDER_LINE_COLUMNS if c != "line_id"]
     newest = F.max_by(F.struct(*payload), F.col("loaded_at"))
@@ -61,119 +63,96 @@ def order_lines_in_range(lines: DataFrame, start, end) -> DataFrame:
 
 def write_order_lines(lines: DataFrame, path: str) -> None:
     """Write current lines partitioned by order_date; a rerun replaces only the dates it covers."""
-    (lines.repartition("order_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(path))
+    write_by_date(lines, path, "order_date")
 
 
-MERGE_STATE_SCHEMA = "last_batch_date DATE, base_date DATE, base_path STRING"
+MERGE_STATE_SCHEMA = "last_batch_date DATE, base_date DATE, base_path STRING, dates_since_base INT"
 
 
 def _read_progress(spark, state_path: str):
-    """The newest progress record under ``state_path`` (or None before the first commit).
+    """The newest progress record under ``state_path`` (or None before the first one).
 
     Progress is an append-only folder of one-row files, so a stop while a
-    record is being written leaves the previous records intact.
+    record is being written leaves the previous records intact.  Only a missing
+    folder means "nothing done yet"; one that can't be read is an error.
     """
-    try:
-        rows = spark.read.schema(MERGE_STATE_SCHEMA).parquet(f"{state_path}/progress").collect()
-    except Exception:
+    path = f"{state_path}/progress"
+    if not path_exists(spark, path):
         return None
-    rows = [r for r in rows if r["last_batch_date"] is not None]
-    return max(rows, key=lambda r: (r["last_batch_date"], r["base_date"] or datetime.date.min), default=None)
+    rows = spark.read.schema(MERGE_STATE_SCHEMA).parquet(path)
+    return rows.orderBy(F.desc("last_batch_date"), F.desc_nulls_last("base_date")).first()
 
 
-def _append_progress(spark, state_path: str, last_date, base_date, base_path) -> None:
-    (spark.createDataFrame([(last_date, base_date, base_path)], MERGE_STATE_SCHEMA)
-     .coalesce(1).write.mode("append").parquet(f"{state_path}/progress"))
-
-
-def latest_per_line_with_load(typed):
-    """Newest load per line_id, keeping ``loaded_at`` so later merges can compare loads."""
+def latest_per_line_with_load(typed, *keys: str):
+    """Newest load per line_id (and ``keys``), keeping ``loaded_at`` so later merges can compare loads."""
     payload = [c for c in ORDER_LINE_COLUMNS if c != "line_id"] + ["loaded_at"]
     newest = F.max_by(F.struct(*payload), F.col("loaded_at"))
-    return (typed.groupBy("line_id").agg(newest.alias("r"))
-            .select("line_id", *[F.col(f"r.{c}").alias(c) for c in payload]))
+    return (typed.groupBy("line_id", *keys).agg(newest.alias("r"))
+            .select("line_id", *[F.col(f"r.{c}").alias(c) for c in payload], *keys))
 
 
-def _merged_view(spark, table_path: str, progress):
-    """Current rows with ``loaded_at``: the compacted base plus every later log commit, newest load wins."""
+def _merged_view(spark, table_path: str, base_date, base_path):
+    """Current rows with ``loaded_at``: the compacted base plus every later log date, newest load wins."""
     parts = []
-    base_date = progress["base_date"] if progress is not None else None
     if base_date is not None:
-        parts.append(spark.read.parquet(progress["base_path"]))
-    try:
+        parts.append(spark.read.parquet(base_path))
+    if path_exists(spark, f"{table_path}/log"):
         log = spark.read.parquet(f"{table_path}/log")
-    except Exception:
-        log = None
-    if log is not None:
         if base_date is not None:
             log = log.where(F.col("batch_date") > F.lit(base_date))
         parts.append(log.drop("batch_date"))
-    if not parts:
-        return None
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return latest_per_line_with_load(rows)
+    return latest_per_line_with_load(reduce(DataFrame.unionByName, parts)) if parts else None
 
 
-def upsert_order_lines(raw, table_path: str, state_path: str, dates_per_commit: int = 31,
-                       compact_every: int = 8, max_commits: int | None = None) -> int:
+def upsert_order_lines(raw, table_path: str, state_path: str, dates_per_job: int | None = None,
+                       compact_every: int = 32, max_jobs: int | None = None) -> int:
     """Merge raw order-line loads into the current table at ``table_path``, batch by load date.
 
-    Batches are the calendar dates of ``loaded_at`` after the last date
-    recorded under ``state_path``, applied in date order;
-    ``dates_per_commit`` consecutive batches form one commit (newest
-    loaded_at wins, so several batches at once give the same rows as one at
-    a time).
-
-    The table is merge-on-read: a commit appends only its own newest row per
-    line to ``log/batch_date=<last date>``, so its cost follows the size of
-    the batch, not of the table (late loads and re-exports reach back months
-    of order dates, which a rewrite-in-place merge would rewrite every time).
-    Every ``compact_every`` commits the base and the log after it are folded
-    into a new base snapshot.  Each commit then appends a progress record;
-    a stop at any point resumes after the last recorded date.  Applying a
-    batch twice adds rows identical to stored ones, which the newest-load
-    merge collapses, so it changes nothing.  Returns the number of commits.
+    Batches are the calendar dates of ``loaded_at`` after the last date recorded
+    under ``state_path``.  Each has a partition of its own in ``log``, and applying
+    it again replaces that partition.  One job writes all new dates, or
+    ``dates_per_job`` at a time, and then records the last of them; a stop at any
+    point resumes after the last recorded date.
+
+    The table is merge-on-read: late loads and re-exports reach back months of
+    order dates, which a merge in place would rewrite every time.  Once
+    ``compact_every`` dates have gathered since the last base snapshot, over however
+    many runs, they are folded into a new one.  Snapshots and log dates older than the
+    recorded base are no longer read and may expire.  Returns the number of dates merged.
     """
     spark = raw.sparkSession
-    typed = typed_order_lines(raw)
+    typed = typed_order_lines(raw).withColumn("batch_date", F.to_date("loaded_at"))
     progress = _read_progress(spark, state_path)
-    done = progress["last_batch_date"] if progress is not None else None
-    base_date = progress["base_date"] if progress is not None else None
-    base_path = progress["base_path"] if progress is not None else None
-    pending = typed.select(F.to_date("loaded_at").alias("batch_date")).distinct()
+    done, base_date, base_path, waiting = progress or (None, None, None, 0)
+    pending = typed.select("batch_date").distinct()
     if done is not None:
         pending = pending.where(F.col("batch_date") > F.lit(done))
     # One value per calendar day of loads: bounded by the span of days, not by data volume.
     dates = [r["batch_date"] for r in pending.orderBy("batch_date").collect()]
-    groups = [dates[i:i + dates_per_commit] for i in range(0, len(dates), dates_per_commit)]
-    commits = since_compaction = 0
-    for group in groups:
-        if max_commits is not None and commits >= max_commits:
-            break
+    step = dates_per_job or len(dates) or 1
+    merged = 0
+    for group in [dates[i:i + step] for i in range(0, len(dates), step)][:max_jobs]:
+        # A range on the raw column reaches the Parquet scan as a pushed filter.
         start = datetime.datetime.combine(group[0], datetime.time())
         end = datetime.datetime.combine(group[-1] + datetime.timedelta(days=1), datetime.time())
-        # A range on the raw column reaches the Parquet scan as a pushed filter.
         batch = typed.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-        incoming = latest_per_line_with_load(batch).withColumn("batch_date", F.lit(group[-1]))
-        (incoming.write.mode("append").partitionBy("batch_date").parquet(f"{table_path}/log"))
-        commits += 1
-        since_compaction += 1
-        if since_compaction >= compact_every:
-            current = _merged_view(spark, table_path, {"base_date": base_date, "base_path": base_path})
-            base_date = group[-1]
+        write_by_date(latest_per_line_with_load(batch, "batch_date"), f"{table_path}/log", "batch_date")
+        merged += len(group)
+        waiting += len(group)
+        if waiting >= compact_every:
+            current = _merged_view(spark, table_path, base_date, base_path)
+            base_date, waiting = group[-1], 0
             base_path = f"{table_path}/base/{base_date.isoformat()}-{uuid.uuid4().hex[:12]}"
             current.write.parquet(base_path)
-            since_compaction = 0
-        _append_progress(spark, state_path, group[-1], base_date, base_path)
-    return commits
+        (spark.createDataFrame([(group[-1], base_date, base_path, waiting)], MERGE_STATE_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{state_path}/progress"))
+    return merged
 
 
 def read_merged_order_lines(spark, table_path: str, state_path: str):
     """The merged table with the columns of the current order-line table."""
-    view = _merged_view(spark, table_path, _read_progress(spark, state_path))
+    progress = _read_progress(spark, state_path)
+    view = _merged_view(spark, table_path, *(progress[1:3] if progress else (None, None)))
     if view is None:
         raise FileNotFoundError(f"no merged order lines under {table_path}")
     return view.select(*ORDER_LINE_COLUMNS)

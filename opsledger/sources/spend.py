@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.functions.columns import parse_iso_date
+from opsledger.session import write_by_date
 
 TRANSACTION_COLUMNS = ["company_id", "txn_id", "txn_date", "description", "amount", "category", "source"]
 REJECT_REASONS = ("bad_date", "missing_amount")
@@ -121,8 +122,7 @@ def transaction_rejects(card_pages: DataFrame | None, bank_pages: DataFrame | No
 
 def write_spend_transactions(txns: DataFrame, path: str) -> None:
     """Write transactions partitioned by txn_date; a rerun replaces only the dates it covers."""
-    (txns.repartition("txn_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("txn_date").parquet(path))
+    write_by_date(txns, path, "txn_date")
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:

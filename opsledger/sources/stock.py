@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.columns import clean_sku, first_valid_date_in, parse_quantity, strip_ws
+from opsledger.session import write_by_date
 
 # Header keywords per column role, matched as case-insensitive substrings; the first
 # column (in file order) that contains any keyword takes the role.
@@ -107,8 +108,7 @@ def report_snapshots(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def write_stock_snapshots(snapshots: DataFrame, path: str) -> None:
     """Write the snapshot table partitioned by report_date; a rerun replaces only its dates."""
-    (snapshots.repartition("report_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(path))
+    write_by_date(snapshots, path, "report_date")
 
 
 def flow_file_manifest(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -151,9 +151,34 @@ def land_stock_flows(files: DataFrame, lines: DataFrame, manifest: DataFrame | N
 
 def write_stock_flows(flows: DataFrame, manifest: DataFrame, path: str) -> None:
     """Write flow lines partitioned by report_date and the per-file manifest beside them."""
-    (flows.repartition("report_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(f"{path}/lines"))
-    (manifest.select("company_id", "file_id", "feed", "file_name", "arrived_at", "report_date", "parsed",
-                     "has_columns", "has_rows", "accepted")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_date").parquet(f"{path}/manifest"))
+    write_by_date(flows, f"{path}/lines", "report_date")
+    write_by_date(manifest.select("company_id", "file_id", "feed", "file_name", "arrived_at", "report_date", "parsed",
+                                  "has_columns", "has_rows", "accepted"), f"{path}/manifest", "report_date")
+
+
+def report_file_log(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """What became of every emailed file: used, or the first reason why not.
+
+    Of several usable status files for one company and date the last to arrive
+    counts, of shipped and received files the first.
+    """
+    flows = flow_file_manifest(files, lines).select("file_id", "has_columns", "has_rows")
+    status = status_file_manifest(files).select("file_id", "readable")
+    filled = land_stock_snapshots(files, lines).select("file_id").distinct().withColumn("has_skus", F.lit(True))
+    counts = lines.groupBy("file_id").agg(F.count("*").alias("data_rows"))
+    j = files.withColumn("report_date", report_date(files))
+    for part in (flows, status, filled, counts):
+        j = j.join(part, "file_id", "left")
+    is_status, is_flow = F.col("feed") == "status", F.col("feed").isin(*FLOW_QTY_HEADERS)
+    reason = (F.when(F.col("header").isNull(), "unreadable")
+              .when(~is_flow & ~(is_status & F.coalesce("readable", F.lit(False))), "ignored")
+              .when(is_flow & ~F.col("has_columns"), "missing_columns")
+              .when(F.when(is_flow, ~F.col("has_rows")).otherwise(F.col("has_skus").isNull()), "empty"))
+    direction = F.when(is_status, -1).otherwise(1)
+    order = Window.partitionBy("company_id", "feed", "report_date", F.col("reason").isNull()).orderBy(
+        direction * F.unix_micros(F.col("arrived_at").cast("timestamp")), direction * F.col("file_id"))
+    rank = F.row_number().over(order)
+    return j.withColumn("reason", reason).select(
+        "file_id", "company_id", "feed", "file_name", "arrived_at", "report_date",
+        F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
+        F.coalesce("reason", F.when(rank == 1, "used").otherwise("superseded")).alias("outcome"))

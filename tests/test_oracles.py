@@ -3,7 +3,7 @@
 import pytest
 
 from opsledger.plans import oracle
-from opsledger.plans import reports, sales, spend, stock
+from opsledger.plans import sales, spend, stock
 from tests.oracle import assert_matches
 
 # Query name -> (job, key columns identifying one output row).
@@ -11,6 +11,8 @@ JOBS = {
     "land_order_lines": (sales.land_order_lines, ["line_id"]),
     "weekly_sales_summary": (sales.weekly_sales_summary, ["company_id", "week"]),
     "order_rollup": (sales.order_rollup, ["company_id", "order_name"]),
+    "monthly_gross_margin": (sales.monthly_gross_margin, ["company_id", "month", "condition", "model"]),
+    "bought_together": (sales.bought_together, ["company_id", "sku_a", "sku_b"]),
     "daily_sales": (sales.daily_sales, ["company_id", "day"]),
     "segment_revenue_loaded": (sales.segment_revenue_loaded, ["company_id", "week"]),
     "land_stock_snapshots": (stock.land_stock_snapshots, ["file_id", "row_no"]),
@@ -20,20 +22,14 @@ JOBS = {
     "month_close_trigger": (stock.month_close_trigger, ["company_id", "month"]),
     "pick_close_snapshot": (stock.pick_close_snapshot, ["company_id", "month_end"]),
     "land_stock_flows": (stock.land_stock_flows, ["file_id", "row_no"]),
-    "flow_totals": (stock.flow_totals, ["company_id", "report_date", "model"]),
     "flow_coverage": (stock.flow_coverage, ["company_id", "month"]),
     "inventory_health": (stock.inventory_health, ["company_id", "report_date", "sku"]),
-    "land_spend_transactions": (spend.land_spend_transactions, ["company_id", "source", "txn_id"]),
-    "transaction_rejects": (spend.transaction_rejects, ["company_id", "source", "reason"]),
     "weekly_spend_summary": (spend.weekly_spend_summary, ["company_id", "week"]),
-    "top_transactions": (spend.top_transactions, ["company_id", "week", "rank"]),
-    "sheet_section_rows": (stock.sheet_section_rows, ["sheet_id", "label"]),
-    "classify_report_rows": (reports.classify_report_rows, ["doc_id", "line_no"]),
 }
 
 
 def test_every_sql_has_a_job():
-    assert set(oracle.names()) <= set(JOBS)
+    assert set(oracle.names()) == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(oracle.names()))
