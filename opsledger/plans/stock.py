@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from opsledger.operators import close as cl
 from opsledger.operators import inventory as inv
 from opsledger.operators import sheets as sh
-from opsledger.session import prepare_session
+from opsledger.session import prepare_session, stored
 from opsledger.sources import stock as src
 from opsledger.sources.orders import land_order_lines
 from opsledger.sources.tables import Tables
@@ -225,9 +225,17 @@ def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_from_inputs(StockInputs(spark, data_dir))
 
 
-def close_from_inputs(s: StockInputs) -> DataFrame:
-    """Month-end close rows over whatever files, lines and sheets ``s`` holds."""
-    return cl.month_end_close(s.picks(), s.walked(), s.breakdown(), s.sheet_list(), s.categories(),
+def close_from_inputs(s: StockInputs, picks: DataFrame | None = None) -> DataFrame:
+    """Month-end close rows over whatever files, lines and sheets ``s`` holds.
+
+    ``picks`` names the month-ends and their snapshots; by default they are chosen from the reports.
+    """
+    picks = stored(s.picks() if picks is None else picks, "close-picks")
+    breakdown = stored(s.breakdown(), "close-breakdown")
+    manifest = stored(s.flow_manifest(), "flow-manifest")
+    totals = cl.flow_totals(src.land_stock_flows(s.files, s.lines, manifest), manifest, cl.new_unit_models(s.catalog))
+    walked = stored(cl.walk_back_to_close(picks, breakdown, totals, cl.covered_days(manifest)), "walked-back")
+    return cl.month_end_close(picks, walked, breakdown, s.sheet_list(), s.categories(),
                               s.t.unit_values).select(*cl.CLOSE_COLUMNS)
 
 

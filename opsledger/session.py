@@ -82,6 +82,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result that several later steps need to the shared folder and read it back.
+
+    Its inputs are then read and parsed once, and plans built on it stay small.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in whatever store the path names."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
