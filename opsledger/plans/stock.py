@@ -284,7 +284,12 @@ def align_accessories(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_position_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The latest position per company and its side tables (accessories, grades, repair queue, valuation)."""
     s = StockInputs(spark, data_dir)
-    latest = _latest_reports(s).select("company_id", "report_date")
+    # Of the status files only each company's latest is parsed.
+    newest = stored(_latest_reports(s), "latest-reports")
+    is_status = F.col("feed") == "status"
+    files = s.files.where(~is_status).unionByName(s.files.where(is_status).join(newest, "file_id", "left_semi"))
+    s = StockInputs(spark, data_dir, files=stored(files, "position-files"))
+    latest = newest.select("company_id", "report_date")
     keys = ["company_id", "report_date"]
     val = s.valuation().join(latest, keys, "left_semi")
     tot = val.where((F.col("location") == "all") & (F.col("model") == "all"))
