@@ -19,10 +19,11 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsledger.llm.batches import saved, task_number, text_bytes, text_slices
+from opsledger.llm.batches import task_number, text_bytes, text_slices
+from opsledger.session import stored
 
 DOCS_PER_LIST = 1 << 18
 DOCS_PER_OWNER = 1 << 15
@@ -120,7 +121,7 @@ def _with_bit(df: DataFrame) -> tuple[DataFrame, Column]:
             F.expr(f"shiftleft(1L, cast(pmod(pmod(xxhash64(doc_id), {FILTER_BITS}L), 64) as int))"))
 
 
-def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose texts are equal once A-Z are lower-cased; the largest doc_id of a group stays.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Null texts
@@ -131,10 +132,10 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Returns one row per input row: doc_id, keep_id, group_size, kept, text_sha256.
     """
     owners = -(-docs.count() // DOCS_PER_OWNER) or 1
-    lists = saved(spark, _send(docs, owners), "fingerprints")
+    lists = stored(_send(docs, owners), "fingerprints")
     answers = (lists.select("sender", "owner", "n", "quotients", "remainders", "width").groupBy("owner")
                .applyInArrow(_answer, "sender long, owner long, bitmap binary"))
-    marked = saved(spark, lists.select("sender", "owner", "doc_ids", "digests", "slots", "repeated")
+    marked = stored(lists.select("sender", "owner", "doc_ids", "digests", "slots", "repeated")
                    .join(answers, ["sender", "owner"])
                    .mapInArrow(_mark, "doc_id long, digest binary, suspect boolean"), "suspects")
 

@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsledger.llm.batches import saved, task_number, text_slices, texts
+from opsledger.llm.batches import task_number, text_slices, texts
 from opsledger.llm.word_tokens import SLICE_BYTES, encoder
+from opsledger.session import stored
 
 ENCODED = "part long, first long, doc_id long, doc_tokens long, ids binary"
 
@@ -51,8 +52,7 @@ def task_offsets(encoded: DataFrame, part: str, first: str, size: str) -> DataFr
     return totals.select(part, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, vocabulary: str, end_id: int,
-         sequence_length: int = 4096) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, end_id: int, sequence_length: int = 4096) -> DataFrame:
     """Pieces of documents and where they lie in the training sequences.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null or
@@ -62,7 +62,7 @@ def pack(spark: SparkSession, docs: DataFrame, vocabulary: str, end_id: int,
     Returns doc_id, start (the document's ids before the piece), length, ids
     (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset.
     """
-    encoded = saved(spark, encode_documents(docs, vocabulary, end_id), "packing")
+    encoded = stored(encode_documents(docs, vocabulary, end_id), "packing")
     offsets = task_offsets(encoded, "part", "first", "doc_tokens")
     placed = encoded.join(F.broadcast(offsets), "part").withColumn("at", F.col("before") + F.col("first"))
     size = F.lit(sequence_length).cast("long")

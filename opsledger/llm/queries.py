@@ -35,12 +35,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies of whole texts among all documents, and which one stays."""
-    return exact_dedup.exact_duplicates(spark, table(spark, data_dir, "documents"))
+    return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
-    pieces = packing.pack(spark, table(spark, data_dir, "documents"), word_vocabulary(), PACK_END_ID)
+    pieces = packing.pack(table(spark, data_dir, "documents"), word_vocabulary(), PACK_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.llm.batches import saved, text_bytes, text_slices
+from opsledger.llm.batches import text_bytes, text_slices
 from opsledger.llm.components import connected_components
+from opsledger.session import stored
 
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
@@ -81,7 +82,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3
     Returns one row per input row: doc_id, fingerprint (16 hex digits), component_id
     (the smallest doc_id of the component).
     """
-    prints = saved(spark, fingerprints(docs, shingle_words), "simhash")
+    prints = stored(fingerprints(docs, shingle_words), "simhash")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     groups = connected_components(spark, near_pairs(distinct, max_bits))
     named = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")

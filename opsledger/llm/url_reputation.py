@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsledger.llm.batches import saved
+from opsledger.session import stored
 
 #: (verdict, host, path): a rule holds for its host and all subdomains where the path starts with the rule's.
 RULES = [
@@ -67,7 +67,7 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """
     labelled = pages.select("page_id", "host").join(outcomes, "page_id", "left")
     hosts = _levels(labelled.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad")))
-    hosts = saved(pages.sparkSession, hosts, "hosts")  # each level reads it again
+    hosts = stored(hosts, "hosts")  # each level reads it again
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     known = hosts.withColumn("share", F.lit((total.bad or 0) + 1) / F.lit((total.n or 0) + 2))
     for level in LEVELS:
@@ -98,7 +98,7 @@ def judge(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str, str
     bound = F.col("share") - deviations * F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("labels") + 1))
     verdicts = known.select("host", F.when(bound > most_bad, "block").otherwise("allow").alias("by_host"))
     # Read from a table, the hosts' side is broadcast if it is small; else a busy host's pages can be split.
-    verdicts = saved(pages.sparkSession, verdicts, "verdicts")
+    verdicts = stored(verdicts, "verdicts")
     ruled = split.withColumn("found", matching_rule(RULES if rules is None else rules))
     return ruled.join(verdicts, "host", "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),

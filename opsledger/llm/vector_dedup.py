@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.llm.batches import saved
 from opsledger.llm.components import connected_components
+from opsledger.session import stored
 
 BLOCK_VECTORS = 8192
 TILE_VECTORS = 1024
@@ -139,7 +139,7 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float =
     """
     usable, dims = _usable(vectors)
     everyone = vectors.select(F.col("vec_id").cast("long").alias("vec_id")).distinct()
-    usable = saved(spark, usable.where("vec_id is not null"), "vectors")
+    usable = stored(usable.where("vec_id is not null"), "vectors")
     n_blocks = math.ceil(usable.count() / BLOCK_VECTORS)
     if not n_blocks:
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
@@ -157,7 +157,7 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float =
     partner = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("partner")
     pairs = blocks.select("*", partner).select("block", "ids", "rows", F.least("block", "partner").alias("low"),
                                                F.greatest("block", "partner").alias("high"))
-    found = saved(spark, pairs.groupBy("low", "high").applyInArrow(
+    found = stored(pairs.groupBy("low", "high").applyInArrow(
         _compare(threshold, dims), "vec_id long, other long, links long"), "vector-links")
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     groups = connected_components(spark, found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))

@@ -35,7 +35,7 @@ def test_encoder_equals_the_tokenizer_on_random_text(vocabulary, encode):
 
 def test_packing_holds_every_token_once(spark, documents, odd_texts, vocabulary, encode):
     docs = documents(odd_texts).repartition(3)
-    pieces = pack(spark, docs, vocabulary, end_id=2, sequence_length=512).cache()
+    pieces = pack(docs, vocabulary, end_id=2, sequence_length=512).cache()
     expected = {i: [*encode(text), 2] for i, text in enumerate(odd_texts)}
     found = {}
     for r in sorted(pieces.collect(), key=lambda r: (r.doc_id, r.start)):
@@ -52,7 +52,7 @@ def test_packing_holds_every_token_once(spark, documents, odd_texts, vocabulary,
 
 
 def test_packing_nothing(spark, documents, vocabulary):
-    assert pack(spark, documents(["x"]).limit(0), vocabulary, end_id=2).count() == 0
+    assert pack(documents(["x"]).limit(0), vocabulary, end_id=2).count() == 0
 
 
 @pytest.mark.parametrize("bits", [False, True])
