@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.llm import exact_dedup, language_id, packing, simhash
-from opsledger.llm.batches import prepare_workers, saved
+from opsledger.llm.batches import prepare_workers
 from opsledger.llm.queries import PACK_END_ID, table, word_vocabulary
+from opsledger.session import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -35,7 +36,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, the one with the largest id."""
     prepare_workers(spark)
-    return _without(docs, exact_dedup.exact_duplicates(spark, docs).where(~F.col("kept")))
+    return _without(docs, exact_dedup.exact_duplicates(docs).where(~F.col("kept")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents by training sequence and offset, with their token ids."""
     prepare_workers(spark)
-    pieces = packing.pack(spark, docs, word_vocabulary(), PACK_END_ID)
+    pieces = packing.pack(docs, word_vocabulary(), PACK_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -64,5 +65,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = saved(spark, stage(spark, docs, sf_dir), name)
+        docs = stored(stage(spark, docs, sf_dir), name)
     return STAGES[-1][1](spark, docs, sf_dir)

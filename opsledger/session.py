@@ -85,10 +85,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a result that several later steps need to the shared folder and read it back.
 
-    Its inputs are then read and parsed once, and plans built on it stay small.
+    Its inputs are then read and parsed once, plans built on it stay small, and a
+    lost executor costs a reread instead of a recomputation.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -96,12 +96,14 @@ def reject_reason() -> "F.Column":
 
 
 def _classified(card_pages: DataFrame | None, bank_pages: DataFrame | None) -> DataFrame:
-    """All items of both feeds with a reject reason (null when kept) and a spend flag."""
+    """All items of both feeds with a reject reason (null when kept) and a spend flag; one feed may be missing."""
     frames = []
     if card_pages is not None:
         frames.append(card_items(card_pages))
     if bank_pages is not None:
         frames.append(bank_items(bank_pages))
+    if not frames:
+        raise ValueError("give card pages, bank pages or both; a feed without rows may be an empty table")
     allx = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     return allx.withColumn("reject_reason", reject_reason())
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from opsledger.session import path_exists
 
 
 class BatchLog:
@@ -30,10 +31,9 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Rows of every batch (or of batches before ``before``), repeats of a rerun batch removed."""
-        try:
-            df = self.spark.read.schema(self.full_schema).parquet(self.path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.full_schema).drop("batch_id")
+        df = self.spark.read.schema(self.full_schema).parquet(self.path)
         if before is not None:
             df = df.where(F.col("batch_id") < before)
         return df.dropDuplicates().drop("batch_id")
