@@ -111,23 +111,30 @@ class _Profiles:
 def identify(docs: DataFrame, profiles: DataFrame, profile_grams: int = PROFILE_GRAMS) -> DataFrame:
     """Name the language of each text.
 
-    ``docs`` has the columns ``text`` and ``document``; the latter holds whatever the
-    caller wants back beside the answer.  Returns document, lang_pred and score: 1
+    ``docs`` has a column ``document``, which holds whatever the caller wants back
+    beside the answer, and ``text``, unless that is a field of ``document``: then it
+    travels to the tasks' Python once.  Returns document, lang_pred and score: 1
     for a list in the profile's own order, 0 for one that shares nothing with it.
     Null texts, texts without a letter, and all texts when there are no profiles,
     are ``und`` with score 0.  Equal distances go to the first language by name.
     """
     known = docs.sparkSession.sparkContext.broadcast(_Profiles(profiles.collect(), profile_grams))
 
+    def with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            document = batch.column("document")
+            text = batch.column("text") if "text" in batch.schema.names else document.field("text")
+            yield pa.record_batch([document, text], names=["document", "text"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(with_text(batches)):
             found = [known.value.nearest(text.decode()) for text in text_bytes(batch)]
             yield pa.record_batch([batch.column("document"), pa.array([x[0] for x in found], pa.string()),
                                    pa.array([x[1] for x in found], pa.float64())],
                                   names=["document", "lang_pred", "score"])
 
     schema = docs.select("document", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return docs.select("document", "text").mapInArrow(run, schema)
+    return docs.select(*[c for c in docs.columns if c in ("document", "text")]).mapInArrow(run, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
