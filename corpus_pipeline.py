@@ -29,7 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents in which a language was recognised; null texts and texts without letters go."""
     prepare_workers(spark)
     profiles = language_id.learn_profiles(docs)
-    found = language_id.identify(docs.select(F.struct("*").alias("document"), "text"), profiles)
+    found = language_id.identify(docs.select(F.struct("*").alias("document")), profiles)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("document.*")
 
 
