@@ -99,6 +99,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, in whatever store the path names; none if it is missing."""
+    if not path_exists(spark, path):
+        return []
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(target)]
+
+
 def write_by_date(df: DataFrame, path: str, date_col: str) -> None:
     """Write a table partitioned by date; a rerun replaces only the dates it covers.
 

@@ -1,39 +1,62 @@
-"""Micro-batch state kept as Parquet folders of rows tagged with the batch that wrote them.
-
-A ``foreachBatch`` handler may run again for the same batch id after a
-failure or a restart from the checkpoint.  Every state folder here is
-append-only and tagged with ``batch_id``; batch N reads only rows of
-batches before N, so a rerun computes and appends exactly the rows of its
-first attempt, and readers drop such repeats.  The folders live under the
-shared folder the caller names, next to the stream's checkpoint.
+"""Micro-batch state kept as one Parquet folder per batch.
+
+A ``foreachBatch`` handler may run again for the same batch id after a failure or a
+restart from the checkpoint.  Every write therefore gets a folder of its own, which
+counts once Spark has marked it as finished, and of several writes of one batch only one
+counts.  Batch N reads the batches before N, so a rerun computes what its first attempt
+did, and no reader sees part of a batch.
+
+A log with a ``fold`` function is compacted: after every ``fold_every`` batches the state
+so far is reduced and stored as a whole, and older folders are no longer read; let the
+store expire them.  The folders live under the shared folder the caller names, next to
+the stream's checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from opsledger.session import path_exists
+from opsledger.session import folder_names, path_exists
 
 
 class BatchLog:
-    """One append-only state folder partitioned by ``batch_id``."""
+    """The rows that finished batches have added to one state folder."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str,
+                 fold: Callable[[DataFrame], DataFrame] | None = None, fold_every: int = 32):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.full_schema = f"{schema}, batch_id BIGINT"
+        self.fold = fold
+        self.fold_every = fold_every
+
+    def _folders(self, before: int | None = None) -> list[str]:
+        """The newest whole state and one finished write of each batch since."""
+        chosen: dict[int, str] = {}
+        for name in sorted(folder_names(self.spark, self.path), reverse=True):
+            batch, kind, _ = name.split("-")
+            known = int(batch) in chosen or (before is not None and int(batch) >= before)
+            if known or not path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                continue
+            chosen[int(batch)] = f"{self.path}/{name}"
+            if kind == "state":
+                break
+        return list(chosen.values())
+
+    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        rows.write.parquet(f"{self.path}/{batch_id:019d}-{kind}-{uuid.uuid4().hex}")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("append").partitionBy("batch_id").parquet(self.path))
+        self._write(rows, batch_id, "batch")
+        if self.fold and len(self._folders(before=batch_id + 1)) > self.fold_every:
+            self._write(self.fold(self.read(before=batch_id + 1)), batch_id, "state")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """Rows of every batch (or of batches before ``before``), repeats of a rerun batch removed."""
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.full_schema).drop("batch_id")
-        df = self.spark.read.schema(self.full_schema).parquet(self.path)
-        if before is not None:
-            df = df.where(F.col("batch_id") < before)
-        return df.dropDuplicates().drop("batch_id")
+        """Rows of every finished batch, or of batches before ``before``."""
+        folders = self._folders(before)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)

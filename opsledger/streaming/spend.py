@@ -10,8 +10,8 @@ before its own.  Late transactions are counted, not applied.  A later copy
 of an item id replaces the earlier one, so a charge re-fetched with a new
 amount, or turned into a refund, counts once, as its newest copy.
 
-State is three batch-tagged logs (applied items, late counts, largest date
-per batch).  Because a page's watermark depends only on earlier pages, the
+State is three logs (applied items, late counts, largest date), each folded
+from time to time: to the newest copy of every item, one count per feed and one date.  Because a page's watermark depends only on earlier pages, the
 final totals do not depend on how arrivals are grouped into micro-batches,
 and a restart from the checkpoint resumes with the same result.
 """
@@ -79,16 +79,33 @@ def page_watermarks(items: DataFrame, prior_max, lateness_days: int = LATENESS_D
             .select("source", "page_id", "fetched_at", F.date_sub(seen, lateness_days).alias("watermark")))
 
 
+def newest_copies(items: DataFrame) -> DataFrame:
+    """The copy of each item that arrived last."""
+    newest = F.max_by(F.struct("txn_id", "txn_date", "amount", "counted", "fetched_at", "page_id", "pos"),
+                      F.struct("fetched_at", "page_id", "pos"))
+    return (items.groupBy("company_id", "source", "item_key").agg(newest.alias("r"))
+            .select("company_id", "source", "item_key", "r.*"))
+
+
+def late_counts(late: DataFrame) -> DataFrame:
+    return late.groupBy("company_id", "source").agg(F.sum("late_dropped").cast("bigint").alias("late_dropped"))
+
+
+def largest_date(dates: DataFrame) -> DataFrame:
+    return dates.agg(F.max("max_txn_date").alias("max_txn_date")).where("max_txn_date is not null")
+
+
 class WeeklySpendStream:
     """The state folders and the per-batch update of the weekly spend stream."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, lateness_days: int = LATENESS_DAYS):
+    def __init__(self, spark: SparkSession, state_dir: str, lateness_days: int = LATENESS_DAYS,
+                 fold_every: int = 32):
         self.spark = spark
         self.state_dir = state_dir
         self.lateness_days = lateness_days
-        self.items = BatchLog(spark, f"{state_dir}/items", ITEM_STATE)
-        self.late = BatchLog(spark, f"{state_dir}/late", LATE_STATE)
-        self.maxes = BatchLog(spark, f"{state_dir}/max_txn_date", MAX_STATE)
+        self.items = BatchLog(spark, f"{state_dir}/items", ITEM_STATE, newest_copies, fold_every)
+        self.late = BatchLog(spark, f"{state_dir}/late", LATE_STATE, late_counts, fold_every)
+        self.maxes = BatchLog(spark, f"{state_dir}/max_txn_date", MAX_STATE, largest_date, fold_every)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         prior_max = self.maxes.read(before=batch_id).agg(F.max("max_txn_date")).first()[0]
@@ -99,24 +116,16 @@ class WeeklySpendStream:
             is_late = F.col("counted") & F.col("watermark").isNotNull() & (F.col("txn_date") < F.col("watermark"))
             tagged = tagged.withColumn("late", F.coalesce(is_late, F.lit(False)))
             applied = tagged.where(~F.col("late"))
-            newest = F.max_by(F.struct("txn_id", "txn_date", "amount", "counted", "fetched_at", "page_id", "pos"),
-                              F.struct("fetched_at", "page_id", "pos"))
-            latest = (applied.groupBy("company_id", "source", "item_key").agg(newest.alias("r"))
-                      .select("company_id", "source", "item_key", "r.*"))
-            self.items.append(latest, batch_id)
-            late = (tagged.where("late").groupBy("company_id", "source")
-                    .agg(F.count(F.lit(1)).alias("late_dropped")))
-            self.late.append(late, batch_id)
-            self.maxes.append(applied.where("counted").agg(F.max("txn_date").alias("max_txn_date"))
-                              .where(F.col("max_txn_date").isNotNull()), batch_id)
+            self.items.append(newest_copies(applied), batch_id)
+            self.late.append(late_counts(tagged.where("late").withColumn("late_dropped", F.lit(1))), batch_id)
+            self.maxes.append(largest_date(applied.where("counted").withColumnRenamed("txn_date", "max_txn_date")),
+                              batch_id)
         finally:
             batch.unpersist()
 
     def current_items(self) -> DataFrame:
         """The newest applied copy of every item."""
-        newest = F.max_by(F.struct("txn_date", "amount", "counted"), F.struct("fetched_at", "page_id", "pos"))
-        return (self.items.read().groupBy("company_id", "source", "item_key").agg(newest.alias("r"))
-                .select("company_id", "source", "item_key", "r.*"))
+        return newest_copies(self.items.read())
 
     def weekly_totals(self) -> DataFrame:
         """One row per company and week with at least one counted transaction."""
@@ -129,8 +138,7 @@ class WeeklySpendStream:
 
     def late_dropped(self) -> DataFrame:
         """Late spend transactions per company and feed, not applied to the totals."""
-        return self.late.read().groupBy("company_id", "source").agg(
-            F.sum("late_dropped").cast("bigint").alias("late_dropped"))
+        return late_counts(self.late.read())
 
 
 def read_page_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
