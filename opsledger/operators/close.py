@@ -155,6 +155,46 @@ def month_close_trigger(reports: DataFrame, last_day: int = TRIGGER_LAST_DAY) ->
                     F.col("trigger_date").isNotNull().alias("fires")))
 
 
+def close_runs(reports: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every close that is due by a report or was asked for.
+
+    ``reports`` are the readable status files.  A month's first-arriving report of its
+    first days closes the month before, unless it is the company's first month.  Dry runs don't count.
+    """
+    first = reports.groupBy("company_id").agg(F.trunc(F.min("report_date"), "month").alias("first_month"))
+    due = (reports.where(F.dayofmonth("report_date") <= TRIGGER_LAST_DAY)
+           .groupBy("company_id", F.trunc("report_date", "month").alias("month"))
+           .agg(F.min(F.struct("arrived_at", "file_id")).alias("t"))
+           .join(first, "company_id").where("month > first_month")
+           .select("company_id", F.date_sub("month", 1).alias("month_end"), F.lit("automatic").alias("origin"),
+                   F.col("t.arrived_at").alias("run_at"), F.col("t.file_id").alias("trigger_file_id")))
+    forced = requests.where("dry_run is not true").select(
+        "company_id", F.date_sub(F.trunc("requested_at", "month"), 1).alias("month_end"), F.lit("forced").alias("origin"),
+        F.col("requested_at").alias("run_at"), "request_id", "reason")
+    return due.unionByName(forced, allowMissingColumns=True)
+
+
+def picks_at_run(runs: DataFrame, reports: DataFrame, tolerance: int = CLOSE_TOLERANCE_DAYS) -> DataFrame:
+    """The snapshot of each run's month-end among the reports that had arrived by then; none, no row.
+
+    Reports count once per company and date, from their first arrival, so looking
+    back for a stale snapshot compares a run with at most one row per day.
+    """
+    known = reports.groupBy("company_id", "report_date").agg(F.min("arrived_at").alias("known_at"))
+    in_time = F.col("known_at") <= F.col("run_at")
+    days = F.sequence(F.date_add("month_end", 1), F.date_add("month_end", 1 + tolerance))
+    fresh = (runs.select("run", "company_id", "run_at", F.explode(days).alias("report_date"))
+             .join(known, ["company_id", "report_date"]).where(in_time)
+             .groupBy("run").agg(F.min("report_date").alias("snapshot_date")))
+    old = (runs.join(fresh, "run", "left_anti").join(known, "company_id")
+           .where(in_time & (F.col("report_date") <= F.col("month_end")))
+           .groupBy("run").agg(F.max("report_date").alias("snapshot_date")))
+    stale = F.col("snapshot_date") <= F.col("month_end")
+    age = F.when(stale, F.datediff(F.date_add("month_end", 1), "snapshot_date")).otherwise(0)
+    return runs.join(fresh.unionByName(old), "run").select(
+        "run", "company_id", "month_end", "run_at", "snapshot_date", stale.alias("stale"), age.cast("int").alias("stale_days"))
+
+
 def _interval_flows(intervals: DataFrame, keys: list[str], start: Column, end: Column,
                     totals: DataFrame, covered: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Flows per interval and model, and per interval the days both feeds cover.

@@ -7,24 +7,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsledger.operators import forecast
 from opsledger.operators import sales as ops
-from opsledger.session import prepare_session
-from opsledger.sources.orders import land_order_lines as _land, order_lines_in_range as _in_range
+from opsledger.session import prepare_session, run_dir, stored
+from opsledger.sources import orders as src
 from opsledger.sources.tables import Tables
 
 
 def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare_session(spark)
-    return _land(Tables(spark, data_dir).order_lines)
+    return src.land_order_lines(Tables(spark, data_dir).order_lines)
 
 
 def _catalog(spark, data_dir):
     return Tables(spark, data_dir).product_catalog
 
 
-def default_run_date(lines: DataFrame) -> dt.date:
+def default_run_date(spark: SparkSession, data_dir: str) -> dt.date:
     """The day after the newest order date: a run that reports the latest complete data."""
-    latest = lines.agg(F.max("order_date")).first()[0]
+    prepare_session(spark)
+    latest = src.newest_order_date(Tables(spark, data_dir).order_lines)
     return (latest or dt.date.today()) + dt.timedelta(days=1)
 
 
@@ -33,15 +35,19 @@ def land_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_lines(spark, data_dir)
 
 
-def order_lines_in_range(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """Current lines created in [start, end]; by default the two report weeks before the run date."""
-    lines = current_lines(spark, data_dir)
+def order_lines_in_range(spark: SparkSession, data_dir: str, start=None, end=None, landed: str | None = None) -> DataFrame:
+    """Current lines created in [start, end]; by default the two report weeks before the run date.
+
+    ``landed`` names a table stored by ``write_order_lines``; only its dates in the range are read then.
+    """
     if start is None or end is None:
-        run = default_run_date(lines)
+        run = default_run_date(spark, data_dir)
         monday = run - dt.timedelta(days=run.weekday())
         start = start or monday - dt.timedelta(days=14)
         end = end or monday - dt.timedelta(days=1)
-    return _in_range(lines, start, end)
+    if landed:
+        return src.order_lines_in_range(spark.read.parquet(landed), start, end).select(*src.ORDER_LINE_COLUMNS)
+    return src.land_order_lines_in_range(Tables(spark, data_dir).order_lines, start, end)
 
 
 def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +100,15 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.bought_together(current_lines(spark, data_dir))
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected weekly units per SKU until new stock can arrive, and how the method did in the last ten weeks."""
+    units = stored(forecast.weekly_units(current_lines(spark, data_dir)), "weekly-units")
+    return forecast.demand_forecast(units, _catalog(spark, data_dir))
+
+
 def report_periods(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lines = current_lines(spark, data_dir)
-    return ops.report_periods(lines, as_of or default_run_date(lines))
+    return ops.report_periods(lines, as_of or default_run_date(spark, data_dir))
 
 
 def format_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +139,6 @@ def load_weekly_sales_history(spark: SparkSession, path: str, exclude_week=None,
 
 def upsert_order_lines(spark: SparkSession, data_dir: str, dates_per_job: int | None = None) -> DataFrame:
     """Merge all order-line loads batch by batch into a fresh table, then read the table back."""
-    from opsledger.session import run_dir
-    from opsledger.sources import orders as src
     prepare_session(spark)
     base = run_dir(spark, "order_lines_merge")
     src.upsert_order_lines(Tables(spark, data_dir).order_lines, f"{base}/table", f"{base}/state",

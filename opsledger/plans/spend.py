@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opsledger.operators import categories
 from opsledger.operators import spend as ops
-from opsledger.session import prepare_session
+from opsledger.session import prepare_session, stored
 from opsledger.sources import spend as src
 from opsledger.sources.tables import Tables
 
@@ -42,6 +43,11 @@ def spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.spend_by_category(transactions(spark, data_dir), Tables(spark, data_dir).vendor_rules)
 
 
+def categorize_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely categories for charges without one, learned from categorised card charges."""
+    return categories.categorize_spend(stored(transactions(spark, data_dir), "transactions"))
+
+
 def recurring_subscriptions(spark: SparkSession, data_dir: str, min_hits: int = 2) -> DataFrame:
     return ops.recurring_subscriptions(transactions(spark, data_dir), min_hits=min_hits)
 

@@ -225,17 +225,18 @@ def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_from_inputs(StockInputs(spark, data_dir))
 
 
-def close_from_inputs(s: StockInputs, picks: DataFrame | None = None) -> DataFrame:
+def close_from_inputs(s: StockInputs, picks: DataFrame | None = None, sheet_list: DataFrame | None = None) -> DataFrame:
     """Month-end close rows over whatever files, lines and sheets ``s`` holds.
 
     ``picks`` names the month-ends and their snapshots; by default they are chosen from the reports.
+    ``sheet_list`` may say otherwise which office sheets belong to whom.
     """
     picks = stored(s.picks() if picks is None else picks, "close-picks")
     breakdown = stored(s.breakdown(), "close-breakdown")
     manifest = stored(s.flow_manifest(), "flow-manifest")
     totals = cl.flow_totals(src.land_stock_flows(s.files, s.lines, manifest), manifest, cl.new_unit_models(s.catalog))
     walked = stored(cl.walk_back_to_close(picks, breakdown, totals, cl.covered_days(manifest)), "walked-back")
-    return cl.month_end_close(picks, walked, breakdown, s.sheet_list(), s.categories(),
+    return cl.month_end_close(picks, walked, breakdown, s.sheet_list() if sheet_list is None else sheet_list, s.categories(),
                               s.t.unit_values).select(*cl.CLOSE_COLUMNS)
 
 

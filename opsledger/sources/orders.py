@@ -61,6 +61,24 @@ def order_lines_in_range(lines: DataFrame, start, end) -> DataFrame:
     return lines.where(F.col("order_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
+def land_order_lines_in_range(raw: DataFrame, start, end) -> DataFrame:
+    """Current lines whose order_date is within [start, end], without landing all others.
+
+    Only a line with some load created in the range can qualify.  That filter reaches the
+    scan, and the newest load is then chosen among all loads of those lines.
+    """
+    day = F.timestamp_add("DAY", F.lit(1), F.lit(end).cast("date").cast("timestamp_ntz"))
+    created = (F.col("created_at") >= F.lit(start).cast("date").cast("timestamp_ntz")) & (F.col("created_at") < day)
+    touched = raw.where(created).select("line_id")
+    return order_lines_in_range(land_order_lines(raw.join(touched, "line_id", "left_semi")), start, end)
+
+
+def newest_order_date(raw: DataFrame):
+    """The newest order date among the current lines, from the three columns it depends on."""
+    current = raw.groupBy("line_id").agg(F.max_by(F.to_date("created_at"), "loaded_at").alias("order_date"))
+    return current.agg(F.max("order_date")).first()[0]
+
+
 def write_order_lines(lines: DataFrame, path: str) -> None:
     """Write current lines partitioned by order_date; a rerun replaces only the dates it covers."""
     write_by_date(lines, path, "order_date")

@@ -45,6 +45,7 @@ SCHEMAS = {
     ),
     "unit_values": "model STRING, condition STRING, unit_cost DECIMAL(18,2), unit_retail DECIMAL(18,2)",
     "accessory_map": "label STRING, sku STRING, warehouse_only BOOLEAN",
+    "close_requests": "request_id BIGINT, company_id BIGINT, requested_at TIMESTAMP_NTZ, dry_run BOOLEAN, reason STRING",
     "vendor_rules": "rule_id BIGINT, pattern STRING, category STRING, priority INT",
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from opsledger.operators import sales as ops
 from opsledger.plans import oracle
 from opsledger.plans import sales
-from opsledger.sources.orders import land_order_lines
+from opsledger.sources.orders import land_order_lines, write_order_lines
 from tests.oracle import assert_matches
 
 LINE_DDL = (
@@ -123,3 +123,16 @@ def test_daily_reconciles_with_weekly(spark, sf001):
     weekly = sales.weekly_sales_summary(spark, sf001)
     bad = weekly.join(daily, ["company_id", "week"]).where("gross_core IS NOT NULL AND gross_core != d")
     assert bad.count() == 0
+
+
+def test_lines_in_range_are_those_of_the_whole_table(spark, odd_dir, tmp_path):
+    every = sales.land_order_lines(spark, odd_dir)
+    path = str(tmp_path / "landed")
+    write_order_lines(every, path)
+    start, end = dt.date(2025, 3, 10), dt.date(2025, 4, 6)
+    want = sorted(map(str, every.where(every.order_date.between(start, end)).collect()))
+    stored = sales.order_lines_in_range(spark, odd_dir, start, end, landed=path)
+    assert want and sorted(map(str, sales.order_lines_in_range(spark, odd_dir, start, end).collect())) == want
+    assert sorted(map(str, stored.collect())) == want
+    plan = stored._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(order_date" in plan
