@@ -6,6 +6,8 @@ from decimal import Decimal
 import pytest
 
 from opsledger.operators import spend
+from opsledger.sources.spend import land_spend_transactions, transaction_rejects
+from opsledger.sources.tables import SCHEMAS
 
 MONDAY = dt.date(2025, 3, 3)
 
@@ -82,3 +84,31 @@ def test_cash_runway_uses_the_latest_known_balance(spark, txns):
     found = spend.cash_runway(weekly, pages).orderBy("week").collect()
     assert [(r.cash_balance, r.weekly_burn, r.weeks_remaining) for r in found] == [(1000.0, 100.0, 10.0), (900.0, 200.0, 4.5)]
     assert found[1].runout_date == MONDAY + dt.timedelta(days=14 + 32)
+
+
+def test_top_transactions_per_week(txns):
+    t = txns((1, "late", 1000), (0, "early", 1000), (2, "small", "999.99"), (3, "least", 1), (7, "next", 5))
+    found = spend.top_transactions(t, k=3).orderBy("week", "rank").collect()
+    assert [(r["rank"], r.description, r.is_large, r.in_log) for r in found] == [
+        (1, "early", True, True), (2, "late", True, True), (3, "small", False, True), (1, "next", False, True)]
+
+
+def test_rejects_are_counted_on_the_latest_copy(spark):
+    # Pages made up for this test.
+    def card(key, day, cents):
+        return (key, day, None, "SHOP", None if cents is None else (cents, "USD"), None)
+
+    def bank(key, day, amount):
+        return (key, day, None, "WIRE", None, amount, None)
+
+    good = "2025-03-03"
+    cards = spark.createDataFrame(
+        [(1, 1, dt.datetime(2025, 3, 4), None, [card("a", "bad", 100), card("b", good, None), card("c", "bad", -100), card("d", "2025-02-30", 5)]),
+         (2, 1, dt.datetime(2025, 3, 5), None, [card("a", good, 100)])], SCHEMAS["card_pages"])
+    banks = spark.createDataFrame(
+        [(1, 1, "main", dt.datetime(2025, 3, 4), 1.0, [bank("x", good, None), bank("y", None, -5.0), bank("z", None, 5.0),
+                                                       bank("w", "2025-03-03T10:00:00Z", -2.5)])], SCHEMAS["bank_pages"])
+    assert {(r.source, r.reason): r.rejected for r in transaction_rejects(cards, banks).collect()} == {
+        ("card", "missing_amount"): 1, ("card", "bad_date"): 1, ("bank", "missing_amount"): 1, ("bank", "bad_date"): 1}
+    assert sorted((r.txn_id, r.amount, r.category) for r in land_spend_transactions(cards, banks).collect()) == [
+        ("a", Decimal("1.00"), "Uncategorized"), ("w", Decimal("2.50"), "Unknown")]

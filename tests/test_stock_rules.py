@@ -100,3 +100,72 @@ def test_backlog_runs_over_weeks(spark):
     found = [((r.week - MONDAY).days, r.ordered, r.shipped, r.backlog, r.shipped_days)
              for r in close.unshipped_orders(lines, flows, manifest).orderBy("week").collect()]
     assert found == [(0, 5, 2.0, 3.0, 1), (7, 1, 0.0, 4.0, 0), (14, 0, 3.0, 1.0, 1)]
+
+
+def test_burn_trends_and_monthly_changes(spark, catalog):
+    rows = [("A", n, burn) for n, burn in ((2, 10.0), (3, 10.0), (4, 10.0), (5, 20.0))] + [("B", 2, 10.0), ("B", 4, 5.0)]
+    health = spark.createDataFrame([(1, MONDAY + dt.timedelta(days=7 * (n - 1)), n, sku, burn) for sku, n, burn in rows],
+                                   "company_id long, report_date date, seq int, sku string, burn double")
+    assert by_report(inventory.burn_trends(health), "sku", "prior_mean", "change_pct", "trend") == [
+        (4, "B", 10.0, -50.0, "decelerating"), (5, "A", 10.0, 100.0, "accelerating")]
+    s = snapshots(spark, {"A": [100, 95, 95, 95, 90, 80, 90, 80], "B": [50, 45, 45, 45, 40, 40, 40, 40], "X": [9, 8, 7, 6, 5, 1, 1, 1]})
+    found = inventory.monthly_burn_changes(s, catalog).collect()  # five reports in March, three in April
+    assert [(r.month, r["rank"], r.sku, r.prev_burn, r.monthly_burn, r.direction) for r in found] == [
+        (dt.date(2025, 4, 1), 1, "A", 10.0, 20.0, "up")]
+
+
+def march(day):
+    return dt.date(2025, 3, day)
+
+
+TOTALS = "company_id long, report_date date, model string, shipped long, received long"
+COVERED = "company_id long, report_date date, shipped_cov boolean, received_cov boolean"
+UNITS = "company_id long, report_date date, condition string, model string, units long"
+
+
+def test_walk_back_needs_plausible_and_complete_flows(spark):
+    # Companies: 1 complete, 2 counted on the first day, 3 lacks a day, 4 would fall below 0, 5 has only an old report.
+    dates = {1: march(3), 2: march(1), 3: march(3), 4: march(3), 5: dt.date(2025, 2, 20)}
+    picks = spark.createDataFrame([(c, dt.date(2025, 2, 28), d, c == 5) for c, d in dates.items()],
+                                  "company_id long, month_end date, snapshot_date date, stale boolean")
+    units = spark.createDataFrame([(c, d, "new", "m", 100) for c, d in dates.items()], UNITS)
+    totals = spark.createDataFrame([(c, march(1), "m", 5, 0) for c in dates] + [(c, march(2), "m", 3, 1) for c in (1, 2, 5)]
+                                   + [(4, march(2), "m", 0, 150)], TOTALS)
+    covered = spark.createDataFrame([(c, march(1), True, True) for c in dates]
+                                    + [(c, march(2), True, c != 3) for c in dates], COVERED)
+    found = {r.company_id: (r.status, r.units) for r in close.walk_back_to_close(picks, units, totals, covered).collect()}
+    assert found == {1: ("adjusted", 107), 2: ("exact", 100), 3: ("incomplete", 100), 4: ("implausible", 100), 5: ("stale", 100)}
+
+
+def test_ledger_compares_reports_with_the_flows_between(spark):
+    units = spark.createDataFrame([(1, march(d), "new", "m", n) for d, n in ((3, 100), (5, 95), (8, 95))]
+                                  + [(1, march(5), "open_box", "m", 9)], UNITS)
+    totals = spark.createDataFrame([(1, march(3), "m", 4, 0), (1, march(4), "m", 0, 1), (1, march(8), "m", 50, 0)], TOTALS)
+    covered = spark.createDataFrame([(1, march(d), True, True) for d in (3, 4, 5, 6)], COVERED)
+    found = close.stock_ledger_check(units, totals, covered).orderBy("report_date").collect()
+    assert [(r.prev_date.day, r.report_date.day, r.expected, r.reported, r.gap, r.covered) for r in found] == [
+        (3, 5, 97, 95, -2, True), (5, 8, 95, 95, 0, False)]
+
+
+def test_flow_totals_and_weeks_of_cover(spark):
+    flows = spark.createDataFrame([(1, "shipped", march(3), "A", 2.6), (1, "shipped", march(3), "A", 1.1), (1, "shipped", march(3), "Z", 9.0)],
+                                  "company_id long, feed string, report_date date, sku string, qty double")
+    manifest = spark.createDataFrame([(1, march(3), True), (1, march(4), True), (1, march(5), False)],
+                                     "company_id long, report_date date, accepted boolean")
+    models = spark.createDataFrame([("A", "m")], "sku string, model string")
+    found = close.flow_totals(flows, manifest, models).orderBy("report_date").collect()
+    assert [(r.report_date.day, r.shipped, r.received) for r in found] == [(3, 3, 0), (4, 0, 0)]
+    value = spark.createDataFrame([(1, march(31), "all", "all", "sellable", 430)],
+                                  "company_id long, report_date date, location string, model string, measure string, units long")
+    totals = spark.createDataFrame([(1, march(1), "m", 60, 1), (1, march(30), "m", 40, 2), (1, march(31), "m", 7, 7),
+                                    (1, dt.date(2025, 2, 28), "m", 7, 7)], TOTALS)
+    row = close.weeks_of_cover(value, totals).first()
+    assert (row.shipped_30d, row.received_30d, round(row.cover_weeks, 2)) == (100, 3, 18.49)
+
+
+def test_open_orders_per_model(spark, catalog):
+    rows = spark.createDataFrame([(1, MONDAY, "A", 4.0), (1, MONDAY, "A", None), (1, MONDAY, "B", 7.0)],
+                                 "company_id long, report_date date, sku string, open_po double")
+    reports = spark.createDataFrame([(1, MONDAY), (2, MONDAY)], "company_id long, report_date date")
+    assert sorted((r.company_id, r.model, r.open_po) for r in close.open_purchase_orders(rows, reports, catalog).collect()) == [
+        (1, "standard", 4.0), (2, "standard", 0.0)]
