@@ -8,7 +8,7 @@ for the next, so a failure costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.llm import exact_dedup, language_id, packing, simhash
@@ -20,9 +20,21 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``dropped``; those without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Each document with a number of its own, since ids may be missing or repeated; stored, so that it stays the same."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+
+
+def _texts(numbered: DataFrame) -> DataFrame:
+    return numbered.select(F.col("row").alias("doc_id"), "document.text")
+
+
+def _one_of_each(numbered: DataFrame, members: DataFrame, choice: Column) -> DataFrame:
+    """Documents in no group of ``members`` (row, group), and of each group the one whose row is its ``choice``."""
+    ranked = stored(members.join(numbered.select("row", "document.doc_id"), "row"), "members")
+    kept = ranked.groupBy("group").agg(choice.alias("row"))
+    dropped = ranked.join(kept, "row", "left_anti").select("row")
+    return numbered.join(dropped, "row", "left_anti").select("document.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,16 +46,21 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, the one with the largest id."""
+    """One document of each text, the one with the largest id; of several such rows, the last."""
     prepare_workers(spark)
-    return _without(docs, exact_dedup.exact_duplicates(docs).where(~F.col("kept")))
+    numbered = _numbered(docs)
+    copies = exact_dedup.exact_duplicates(_texts(numbered)).where("group_size > 1")
+    members = copies.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
+    return _one_of_each(numbered, members, F.max_by("row", F.struct("doc_id", "row")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
+    """One document of each near-duplicate group, the one with the smallest id; of several such rows, the first."""
     prepare_workers(spark)
-    groups = simhash.near_duplicates(spark, docs, SHINGLE_WORDS, MAX_BITS)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    numbered = _numbered(docs)
+    groups = simhash.near_duplicates(spark, _texts(numbered), SHINGLE_WORDS, MAX_BITS)
+    members = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    return _one_of_each(numbered, members, F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", "row")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
