@@ -38,9 +38,15 @@ def _one_of_each(numbered: DataFrame, members: DataFrame, choice: Column) -> Dat
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language was recognised; null texts and texts without letters go."""
+    """Documents in which a language was recognised; null texts and texts without letters go.
+
+    The languages are learned from the documents' own labels.  Where none has a label
+    there is nothing to tell languages apart by, and every text with a letter stays.
+    """
     prepare_workers(spark)
-    profiles = language_id.learn_profiles(docs)
+    profiles = stored(language_id.learn_profiles(docs), "profiles")
+    if profiles.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs.select(F.struct("*").alias("document")), profiles)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("document.*")
 

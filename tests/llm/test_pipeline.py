@@ -28,3 +28,11 @@ def test_missing_and_repeated_ids(spark):
             (None, "Short.")]
     kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, docs.schema), "").collect()
     assert sorted(kept, key=lambda r: r.text) == [(3, "Another text altogether."), (None, "Short."), (3, long)]
+
+
+def test_documents_without_language_labels(spark, documents, odd_texts):
+    docs = documents(odd_texts).selectExpr("*", "cast(null AS string) AS lang")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [
+        i for i, text in enumerate(odd_texts) if any(c.isalpha() for c in text or "")]
