@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,26 +25,60 @@ PHRASES = [
     ("cc-by", "cc by"),
     ("mit", "mit license"),
 ]
+#: GNU licences: label, name, abbreviation and version.
+GNU_LICENSES = [
+    ("agpl-3.0", "affero general public license", "agpl", "3"),
+    ("gpl-1.0", "general public license", "gpl", "1"),
+    ("gpl-2.0", "general public license", "gpl", "2"),
+    ("gpl-3.0", "general public license", "gpl", "3"),
+    ("lgpl-2.0", "library general public license", "lgpl", "2"),
+    ("lgpl-2.1", "lesser general public license", "lgpl", "2 1"),
+    ("lgpl-3.0", "lesser general public license", "lgpl", "3"),
+]
+#: Conditions of the Creative Commons licences and how their notices spell them.
+CC_CONDITIONS = {
+    "by": ["attribution"],
+    "nc": ["noncommercial", "non commercial"],
+    "nd": ["noderivatives", "noderivs", "no derivatives", "no derivs"],
+    "sa": ["sharealike", "share alike"],
+}
+CC_LICENSES = ["by", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa"]
+CC_VERSIONS = ["2.0", "2.5", "3.0", "4.0"]
+
+
+def _gnu_statements() -> Iterator[tuple[str, str]]:
+    """A GNU licence named with its version, whatever leads up to it."""
+    published = "[as published by the free software foundation] [either]"
+    for label, name, short, version in GNU_LICENSES:
+        for spelled in (f"version {version}", f"v {version}", f"v{version}"):
+            yield label, f"gnu {name} [{short}] {published} {spelled}"
+        yield label, f"version {version} of the gnu {name}"
+    # Without "of the license", this would also fit version 2.1.
+    yield "lgpl-2.0", f"gnu lesser general public license [lgpl] {published} version 2 of the license"
+
+
+def _cc_statements() -> Iterator[tuple[str, str]]:
+    """Creative Commons licences, abbreviated or spelled out."""
+    for kind, version in product(CC_LICENSES, CC_VERSIONS):
+        short, number = f"cc {kind.replace('-', ' ')}", version.replace(".", " ")
+        for name in [short, *map(" ".join, product(*(CC_CONDITIONS[x] for x in kind.split("-"))))]:
+            yield (f"cc-{kind}-{version}",
+                   f"under [a] [the] [terms of the] [creative commons] {name} [{short}] [license] [version] {number}")
+
+
 #: Statements that grant a licence: label and template.
 STATEMENTS = [
-    ("agpl-3.0", "licensed under the [terms of the] gnu affero general public license [as published by the free"
-                 " software foundation] [either] version 3"),
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided"
             " that the following conditions are met"),
-    ("cc-by-4.0", "licensed under [a] [the] creative commons attribution 4 0 [international] [license]"),
-    ("cc-by-nc-4.0", "licensed under [a] [the] [creative commons] cc by nc 4 0"),
-    ("cc-by-sa-4.0", "licensed under [a] [the] [creative commons] cc by sa 4 0"),
-    ("gpl-2.0", "licensed under the [terms of the] gnu general public license [as published by the free software"
-                " foundation] [either] version 2"),
-    ("gpl-3.0", "licensed under the [terms of the] gnu general public license [as published by the free software"
-                " foundation] [either] version 3"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is"
             " hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
     ("mit-notice", "[this software is] released under the mit license"),
     ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of <what:12> to deal in"
                  " <subject:4> without restriction"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
+    *_gnu_statements(),
+    *_cc_statements(),
 ]
 NOT_IN_WORDS = bytes(i for i in range(128) if not chr(i).isalnum())
 WORDS = bytes.maketrans(NOT_IN_WORDS, b" " * len(NOT_IN_WORDS))

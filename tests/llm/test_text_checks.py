@@ -61,3 +61,31 @@ def test_optional_and_replaceable_wording():
     assert accepts("Free software") == [0] and accepts("so free as in old beer software") == [1]
     assert accepts("very free software") == [0, 1]
     assert accepts("free as in very old beer software") == [] and accepts("free the software") == []
+
+
+GNU_NOTICE = """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version."""
+
+
+def test_published_notices(spark, documents):
+    notices = {
+        GNU_NOTICE.format("General Public License", 3): "gpl,gpl-3.0",
+        GNU_NOTICE.format("General Public License", 2): "gpl,gpl-2.0",
+        GNU_NOTICE.format("Affero General Public License", 3): "agpl-3.0",
+        GNU_NOTICE.format("Lesser General Public License", 3): "lgpl-3.0",
+        GNU_NOTICE.format("Lesser General Public License", 2.1): "lgpl-2.1",
+        GNU_NOTICE.format("Library General Public License", 2): "lgpl-2.0",
+        "it under the terms of version 2 of the GNU General Public License as published by": "gpl,gpl-2.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "lgpl-3.0",
+    }
+    work = "This work is licensed under a Creative Commons {} International License."
+    notices |= {work.format(name): label for name, label in {
+        "Attribution 4.0": "cc-by-4.0", "Attribution-NonCommercial 4.0": "cc-by-nc-4.0",
+        "Attribution-ShareAlike 4.0": "cc-by-sa-4.0", "Attribution-NoDerivatives 4.0": "cc-by-nd-4.0",
+        "Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa-4.0",
+        "Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd-4.0"}.items()}
+    found = {r.doc_id: (r.labels, r.score) for r in license_scan.scan(documents(list(notices))).collect()}
+    assert found == {i: (labels, 1.0) for i, labels in enumerate(notices.values())}
