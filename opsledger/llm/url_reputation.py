@@ -5,10 +5,15 @@ stand alone, so a host's share is shrunk towards its registered domain's, the
 domain's towards its suffix's, and the suffix's towards that of all pages.  How far
 is learned from the labels: the prior of each level is a beta distribution around
 the parent's share whose weight follows from how much the shares differ beyond chance.
+
+A suffix is what sites are registered under, such as ``net`` or ``co.uk``, by the Public
+Suffix List in ``public_suffix_list.dat``; a registered domain has one label more.
 """
 
 from __future__ import annotations
 
+import pkgutil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +47,35 @@ def matching_rule(rules: list[tuple[str, str, str]]) -> Column:
     return found
 
 
-def _levels(df: DataFrame) -> DataFrame:
-    return (df.withColumn("domain", F.substring_index("host", ".", -2))
-            .withColumn("suffix", F.substring_index("host", ".", -1)))
+def public_suffixes() -> list[tuple[str, int]]:
+    """Names in the Public Suffix List and how many labels the suffix of a host that ends in them has.
+
+    The longest name that fits a host decides.  Names beyond ASCII are listed in their
+    encoded form too.
+    """
+    sizes: dict[str, int] = {}
+    for line in pkgutil.get_data(__package__, "public_suffix_list.dat").decode().splitlines():
+        rule = line.split("//")[0].strip()
+        if rule:
+            name = rule.removeprefix("*.").removeprefix("!")
+            size = rule.count(".") + (0 if rule[0] == "!" else 1)
+            for spelled in {name, name.encode("idna").decode()}:
+                sizes[spelled] = max(size, sizes.get(spelled, 0))
+    return list(sizes.items())
+
+
+def _levels(hosts: DataFrame) -> DataFrame:
+    """Adds domain and suffix to distinct hosts."""
+    known = public_suffixes()
+    longest = max(name.count(".") + 1 for name, _ in known)
+    sizes = hosts.sparkSession.createDataFrame(known, "ending string, labels int")
+    endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, longest + 1))))
+    found = (hosts.withColumn("ending", F.explode(endings)).join(F.broadcast(sizes), "ending", "left")
+             .groupBy(*hosts.columns)
+             .agg(F.coalesce(F.max_by("labels", F.when(F.col("labels").isNotNull(), F.length("ending"))), F.lit(1))
+                  .alias("labels")))
+    return (found.withColumn("domain", F.expr("substring_index(host, '.', -labels - 1)"))
+            .withColumn("suffix", F.expr("substring_index(host, '.', -labels)")).drop("labels"))
 
 
 def _weight(groups: DataFrame) -> float:

@@ -1,4 +1,6 @@
-from opsledger.llm.url_reputation import RULES, judge
+import pytest
+
+from opsledger.llm.url_reputation import RULES, _levels, judge
 
 
 def test_host_path_and_longest_rule(spark):
@@ -15,10 +17,19 @@ def test_host_path_and_longest_rule(spark):
     assert judge(pages.limit(0), none).count() == 0
 
 
-def test_reputation_follows_labels_and_domains(spark):
-    bad = [(f"http://h{i % 5}.bad.net/{i}", True) for i in range(200)]
-    good = [(f"http://h{i % 5}.good.net/{i}", False) for i in range(200)]
-    unlabelled = [("http://new.bad.net/", None), ("http://new.good.net/", None), ("http://unknown.info/", None)]
+def test_domains_and_suffixes(spark):
+    hosts = {"a.b.bad.co.uk": ("bad.co.uk", "co.uk"), "bad.com.br": ("bad.com.br", "com.br"), "co.uk": ("co.uk", "co.uk"),
+             "a.bad.net": ("bad.net", "net"), "a.b.c.ck": ("b.c.ck", "c.ck"), "a.www.ck": ("www.ck", "ck"),
+             "a.b.unlisted": ("b.unlisted", "unlisted"), "": ("", "")}
+    found = _levels(spark.createDataFrame([(host,) for host in hosts], "host string")).collect()
+    assert {r.host: (r.domain, r.suffix) for r in found} == hosts and len(found) == len(hosts)
+
+
+@pytest.mark.parametrize("suffix", ["net", "co.uk"])
+def test_reputation_follows_labels_and_domains(spark, suffix):
+    bad = [(f"http://h{i % 5}.bad.{suffix}/{i}", True) for i in range(200)]
+    good = [(f"http://h{i % 5}.good.{suffix}/{i}", False) for i in range(200)]
+    unlabelled = [(f"http://new.bad.{suffix}/", None), (f"http://new.good.{suffix}/", None), ("http://unknown.info/", None)]
     rows = [(i, url, label) for i, (url, label) in enumerate(bad + good + unlabelled)]
     pages = spark.createDataFrame([(i, url) for i, url, _ in rows], "page_id long, url string")
     labels = spark.createDataFrame([(i, label) for i, _, label in rows] * 2, "page_id long, bad boolean")
