@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+import pkgutil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.llm import (byte_bpe, exact_dedup, language_id, license_scan, packing, simhash, token_files, url_reputation,
-                            vector_dedup)
+from opsledger.llm import (byte_bpe, centroids, exact_dedup, language_id, license_scan, packing, sentence_pieces, simhash,
+                            source_divergence, token_files, url_reputation, vector_dedup)
 from opsledger.llm.batches import prepare_workers
 from opsledger.session import run_dir, table_path
 
 PACK_END_ID = 2
 FILE_END_ID = 1
+#: What :func:`source_differences` returns, for DuckDB over the same tables.
+SOURCE_DIFFERENCES_SQL = pkgutil.get_data(__package__, "source_divergence.sql").decode()
 
 
 def word_vocabulary(folder: str | None = None) -> str:
@@ -28,6 +31,12 @@ def byte_vocabulary(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model of merges with byte fallback."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare_workers(spark)
     return spark.read.parquet(table_path(data_dir, name))
@@ -88,3 +97,25 @@ def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.9."""
     return vector_dedup.near_duplicates(spark, table(spark, data_dir, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 dimensions around 8 centroids, after 10 rounds."""
+    vectors = centroids.whole_numbers(table(spark, data_dir, "embeddings"))
+    found = centroids.cluster(spark, vectors, k=8, rounds=10, seed=3)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        centroids.sha256_text("centroid").alias("centroid_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the wording of each source departs from the others of its language, and by which terms."""
+    return source_divergence.audit(table(spark, data_dir, "documents"))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document and the digest of what they decode to."""
+    coded = sentence_pieces.encode_and_decode(table(spark, data_dir, "documents"), piece_model())
+    spelled = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(spelled.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
