@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 600_000
-#: Larger slices of text repeat more of their words.
-SLICE_BYTES = 8 << 20
+CACHED_WORDS = 300_000
+#: Larger slices of text repeat more of their words, but hold more memory beside Spark's own.
+SLICE_BYTES = 4 << 20
 #: ASCII punctuation but for the apostrophe, which may begin an ending such as 's.
 CLOSING = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 _encoders: dict[int, WordEncoder] = {}
