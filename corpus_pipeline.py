@@ -8,6 +8,7 @@ for the next, so a failure costs one stage at most.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,23 +19,52 @@ from opsledger.session import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+#: Bits of a document's number for its place in its file.
+ROW_BITS = 36
+FILTER_BITS = 1 << 24
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Each document with a number of its own, since ids may be missing or repeated; stored, so that it stays the same."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+    """Each document with a number of its own, since ids may be missing or repeated: its file and its place there.
+
+    Only documents that are not read from files as they are get stored first.
+    """
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")]
+    try:
+        placed = docs.select(*place, F.struct("*").alias("document"))
+    except AnalysisException:
+        return _numbered(stored(docs, "documents"))
+    names = sorted(row.file for row in placed.select("file").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "number long, file string")
+    return placed.join(F.broadcast(files), "file").select(
+        (F.shiftleft("number", ROW_BITS) + F.col("place")).alias("row"), "document")
 
 
 def _texts(numbered: DataFrame) -> DataFrame:
     return numbered.select(F.col("row").alias("doc_id"), "document.text")
 
 
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose row is not among ``dropped``.
+
+    A bit filter of fixed size is sent to every task.  Documents that it does not hit stay
+    where they are; the others, nearly all of which go, are compared row by row.
+    """
+    place = F.pmod(F.xxhash64("row"), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(place, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(row), {FILTER_BITS}L) % 64 as int))")
+    mask = dropped.groupBy(word).agg(F.bit_or(bit).alias("mask"))
+    tested = numbered.select("*", word).join(F.broadcast(mask), "word", "left")
+    hit = F.coalesce(F.col("mask").bitwiseAND(bit) != 0, F.lit(False))
+    spared = tested.where(hit).join(dropped.hint("merge"), "row", "left_anti")
+    return tested.where(~hit).select("document.*").unionByName(spared.select("document.*"))
+
+
 def _one_of_each(numbered: DataFrame, members: DataFrame, choice: Column) -> DataFrame:
     """Documents in no group of ``members`` (row, group), and of each group the one whose row is its ``choice``."""
-    ranked = stored(members.join(numbered.select("row", "document.doc_id"), "row"), "members")
-    kept = ranked.groupBy("group").agg(choice.alias("row"))
-    dropped = ranked.join(kept, "row", "left_anti").select("row")
-    return numbered.join(dropped, "row", "left_anti").select("document.*")
+    ranked = members.join(numbered.select("row", "document.doc_id"), "row")
+    ranked = stored(ranked, "members")
+    kept = ranked.groupBy("group").agg(choice.alias("kept"), F.count("*").alias("n")).where("n > 1")
+    return _without(numbered, stored(ranked.join(kept, "group").where("row != kept").select("row"), "dropped"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +82,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, the one with the largest id; of several such rows, the last."""
+    """One document of each text, the one with the largest id; of several such rows, the last.
+
+    Null and empty texts are one text, of which one document stays.
+    """
     prepare_workers(spark)
     numbered = _numbered(docs)
     copies = exact_dedup.exact_duplicates(_texts(numbered)).where("group_size > 1")
@@ -61,7 +94,10 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id; of several such rows, the first."""
+    """One document of each near-duplicate group, the one with the smallest id; of several such rows, the first.
+
+    Texts without words, null and empty ones among them, form one group.
+    """
     prepare_workers(spark)
     numbered = _numbered(docs)
     groups = simhash.near_duplicates(spark, _texts(numbered), SHINGLE_WORDS, MAX_BITS)
@@ -70,7 +106,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents by training sequence and offset, with their token ids."""
+    """Pieces of documents by training sequence and offset, with their token ids.
+
+    A null or empty text is packed as its end id alone, and rows without an id like any other.
+    """
     prepare_workers(spark)
     pieces = packing.pack(docs, word_vocabulary(), PACK_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
