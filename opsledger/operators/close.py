@@ -29,6 +29,7 @@ WEEKS_PER_MONTH = 4.3
 MEASURES = {"new": ["new"], "open_box": ["open_box"], "warranty": ["warranty"],
             "sellable": ["new", "open_box"], "census": ["new", "open_box", "warranty"]}
 VALUED_CONDITIONS = ["new", "open_box"]
+CONDITIONS = ["new", "open_box", "warranty"]
 
 
 def stock_classes(catalog: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsledger.functions.text import clean_description, without_brand_tail
+from opsledger.sources.stock import warehouse_names
+
 DEFAULT_LEAD_WEEKS = 10
 WINDOW_SNAPSHOTS = 4
 HEALTHY_LABEL = "all inventory healthy"
@@ -116,6 +119,22 @@ def health_history_snapshot(health: DataFrame) -> DataFrame:
                          F.bround("burn", 1).alias("burn"), "reorder_flag")
 
 
+def product_names(snapshots: DataFrame, catalog: DataFrame, brand_tails: list[str] | None = None) -> DataFrame:
+    """A name for every SKU that a company has stocked, and where it comes from.
+
+    The catalog's name comes first, then the warehouse's newest description, cleaned and
+    without a brand of ``brand_tails`` that it repeats at its end, then the SKU itself.
+    """
+    described = warehouse_names(snapshots).withColumn(
+        "warehouse_name", without_brand_tail(clean_description("description"), brand_tails))
+    return (snapshots.select("company_id", "sku").distinct()
+            .join(described, ["company_id", "sku"], "left")
+            .join(catalog.select("sku", F.col("product_name").alias("catalog_name")), "sku", "left")
+            .select("company_id", "sku", F.coalesce("catalog_name", "warehouse_name", "sku").alias("product_name"),
+                    "warehouse_name", F.when(F.col("catalog_name").isNotNull(), "catalog")
+                    .when(F.col("warehouse_name").isNotNull(), "warehouse").otherwise("sku").alias("name_source")))
+
+
 def _ranked(df: DataFrame, order: list, k: int | None, keys=("company_id", "report_date")) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order)
     r = df.withColumn("rank", F.row_number().over(w))

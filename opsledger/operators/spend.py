@@ -16,6 +16,7 @@ from opsledger.functions.columns import month_start, week_start
 from opsledger.functions.text import title_case, vendor_key
 
 MONEY = "decimal(38,2)"
+ANCHOR = 3
 
 
 def with_week(txns: DataFrame) -> DataFrame:
@@ -63,15 +64,22 @@ def spend_by_source(txns: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("bigint").alias("txn_count")))
 
 
+def _anchors(text) -> F.Column:
+    """Every piece of a text of up to ``ANCHOR`` characters, the empty one too."""
+    return F.expr(f"array_distinct(flatten(transform(sequence(0, {ANCHOR}), "
+                  f"n -> transform(sequence(1, greatest(length({text}), 1)), i -> substring({text}, i, n)))))")
+
+
 def categorize(txns_with_keys: DataFrame, rules: DataFrame) -> DataFrame:
     """Category per transaction from vendor-pattern rules (lowest priority, then lowest rule_id).
 
-    Only the distinct vendor keys are matched against the rules (a
-    substring condition, so a nested-loop join against the small rule
-    table), then the winning category is joined back on the key.
+    Only the distinct vendor keys are matched.  A pattern can stand only where its first
+    characters do, so keys meet rules by these in an equi-join, whatever the number of
+    rules, and the whole pattern is checked there.
     """
-    keys = txns_with_keys.select("vendor_key").distinct()
-    matched = (keys.join(rules, F.instr(keys.vendor_key, rules.pattern) > 0)
+    keys = txns_with_keys.select("vendor_key").distinct().select("vendor_key", F.explode(_anchors("vendor_key")).alias("anchor"))
+    begun = rules.withColumn("anchor", F.substring("pattern", 1, ANCHOR))
+    matched = (keys.join(begun, "anchor").where(F.instr("vendor_key", F.col("pattern")) > 0)
                .groupBy("vendor_key")
                .agg(F.min_by("category", F.struct("priority", "rule_id")).alias("rule_category")))
     return (txns_with_keys.join(matched, "vendor_key", "left")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opsledger.operators import categories
 from opsledger.operators import spend as ops
-from opsledger.session import prepare_session, stored
+from opsledger.session import landed_by_date, prepare_session, run_dir, stored
 from opsledger.sources import spend as src
+from opsledger.sources.published import publish
 from opsledger.sources.tables import Tables
 
 
@@ -17,8 +18,14 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.land_spend_transactions(t.card_pages, t.bank_pages)
 
 
-def land_spend_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transactions(spark, data_dir)
+def land_spend_transactions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Land all transactions by date and the counts of rejected rows under ``path`` (a new folder by default).
+
+    A rerun replaces the dates that it covers and the counts.  Returns the landed transactions.
+    """
+    path = path or run_dir(spark, "spend")
+    publish(spark, {"rejects": transaction_rejects(spark, data_dir)}, f"{path}/rejects")
+    return landed_by_date(transactions(spark, data_dir), f"{path}/transactions", "txn_date")
 
 
 def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

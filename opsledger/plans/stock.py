@@ -6,15 +6,19 @@ decides by their size whether to broadcast them.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.operators import close as cl
 from opsledger.operators import inventory as inv
 from opsledger.operators import sheets as sh
-from opsledger.session import prepare_session, stored
+from opsledger.session import landed_by_date, path_exists, prepare_session, run_dir, stored
 from opsledger.sources import stock as src
+from opsledger.sources.history import read_period_snapshots, write_period_snapshot
 from opsledger.sources.orders import land_order_lines
+from opsledger.sources.published import publish, read_published
 from opsledger.sources.tables import Tables
 
 
@@ -31,6 +35,7 @@ class StockInputs:
         self.files = files if files is not None else self.t.inventory_files
         self.lines = lines if lines is not None else self.t.inventory_lines
         self.office_cells = office_cells if office_cells is not None else self.t.office_cells
+        self.stored_flow_manifest = cache(lambda: stored(self.flow_manifest(), "flow-manifest"))
 
     # status snapshots
     def status_manifest(self) -> DataFrame:
@@ -56,13 +61,13 @@ class StockInputs:
         return src.flow_file_manifest(self.files, self.lines)
 
     def flows(self) -> DataFrame:
-        return src.land_stock_flows(self.files, self.lines, self.flow_manifest())
+        return src.land_stock_flows(self.files, self.lines, self.stored_flow_manifest())
 
     def flow_totals(self) -> DataFrame:
-        return cl.flow_totals(self.flows(), self.flow_manifest(), cl.new_unit_models(self.catalog))
+        return cl.flow_totals(self.flows(), self.stored_flow_manifest(), cl.new_unit_models(self.catalog))
 
     def covered(self) -> DataFrame:
-        return cl.covered_days(self.flow_manifest())
+        return cl.covered_days(self.stored_flow_manifest())
 
     # office sheets
     def sheet_list(self) -> DataFrame:
@@ -89,14 +94,20 @@ class StockInputs:
 
 # ---- landing
 
-def land_stock_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed status-snapshot rows of every readable status file."""
-    return StockInputs(spark, data_dir).snapshots().select(*src.SNAPSHOT_COLUMNS)
+def land_stock_snapshots(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Land the typed rows of every readable status file by report date at ``path`` (a new folder by default)."""
+    rows = StockInputs(spark, data_dir).snapshots().select(*src.SNAPSHOT_COLUMNS)
+    return landed_by_date(rows, path or run_dir(spark, "stock-snapshots"), "report_date")
+
 
+def land_stock_flows(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Land the lines of the accepted shipped and received files, and a manifest of all, by report date.
 
-def land_stock_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flow lines of the accepted shipped / received file of each company, feed and day."""
-    return StockInputs(spark, data_dir).flows().select(*src.FLOW_COLUMNS)
+    Both lie under ``path`` (a new folder by default); a rerun replaces the dates that it covers.
+    """
+    s, path = StockInputs(spark, data_dir), path or run_dir(spark, "stock-flows")
+    landed_by_date(s.stored_flow_manifest().drop("sku_pos", "qty_pos"), f"{path}/manifest", "report_date")
+    return landed_by_date(s.flows().select(*src.FLOW_COLUMNS), f"{path}/lines", "report_date")
 
 
 def flow_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +121,24 @@ def log_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.report_file_log(s.files, s.lines)
 
 
+def report_attachments(spark: SparkSession, data_dir: str, sender: str | None = None) -> DataFrame:
+    """The attachment of each warehouse mail that stock reports are built from."""
+    return src.report_attachments(StockInputs(spark, data_dir).files, sender=sender)
+
+
 # ---- stock health
 
-def inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StockInputs(spark, data_dir).health_seq().select(*inv.HEALTH_COLUMNS)
+def inventory_health(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stock health per report; its record for later comparisons is saved at ``path`` (a new history by default)."""
+    health = stored(StockInputs(spark, data_dir).health_seq().select(*inv.HEALTH_COLUMNS), "health")
+    write_period_snapshot(inv.health_history_snapshot(health), path or run_dir(spark, "stock-history"), "report_date")
+    return health
+
+
+def product_names(spark: SparkSession, data_dir: str, brand_tails: list[str] | None = None) -> DataFrame:
+    """A readable name for every stocked SKU of each company."""
+    s = StockInputs(spark, data_dir)
+    return inv.product_names(s.snapshots(), s.catalog, brand_tails)
 
 
 def active_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +226,7 @@ def stock_ledger_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units ordered in the store against units shipped by the warehouse, per SKU and week."""
     s = StockInputs(spark, data_dir)
-    return cl.unshipped_orders(land_order_lines(s.t.order_lines), s.flows(), s.flow_manifest())
+    return cl.unshipped_orders(land_order_lines(s.t.order_lines), s.flows(), s.stored_flow_manifest())
 
 
 def combine_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,8 +246,11 @@ def weeks_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.weeks_of_cover(s.valuation(), s.flow_totals())
 
 
-def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return close_from_inputs(StockInputs(spark, data_dir))
+def month_end_close(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Close every month, save the closes at ``path`` (a new history by default) and return those in force there."""
+    path = path or run_dir(spark, "closes")
+    write_closes(close_from_inputs(StockInputs(spark, data_dir)), path)
+    return read_closes(spark, path)
 
 
 def close_from_inputs(s: StockInputs, picks: DataFrame | None = None, sheet_list: DataFrame | None = None) -> DataFrame:
@@ -233,13 +261,28 @@ def close_from_inputs(s: StockInputs, picks: DataFrame | None = None, sheet_list
     """
     picks = stored(s.picks() if picks is None else picks, "close-picks")
     breakdown = stored(s.breakdown(), "close-breakdown")
-    manifest = stored(s.flow_manifest(), "flow-manifest")
-    totals = cl.flow_totals(src.land_stock_flows(s.files, s.lines, manifest), manifest, cl.new_unit_models(s.catalog))
-    walked = stored(cl.walk_back_to_close(picks, breakdown, totals, cl.covered_days(manifest)), "walked-back")
+    walked = stored(cl.walk_back_to_close(picks, breakdown, s.flow_totals(), s.covered()), "walked-back")
     return cl.month_end_close(picks, walked, breakdown, s.sheet_list() if sheet_list is None else sheet_list, s.categories(),
                               s.t.unit_values).select(*cl.CLOSE_COLUMNS)
 
 
+CLOSES = ("company_id BIGINT, month_end DATE, snapshot_date DATE, stale BOOLEAN, stale_days INT, status STRING, "
+          "new_units BIGINT, open_box_units BIGINT, warranty_units BIGINT, sellable_units BIGINT, census_units BIGINT, "
+          "cost_value DECIMAL(38,2), retail_value DECIMAL(38,2), office_ok BOOLEAN")
+
+
+def write_closes(closes: DataFrame, path: str) -> None:
+    """Save closes; each replaces only the one saved earlier for its company and month."""
+    write_period_snapshot(closes, path, "month_end")
+
+
+def read_closes(spark: SparkSession, path: str) -> DataFrame:
+    """The saved close in force of every company and month; none before the first save."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], CLOSES)
+    return read_period_snapshots(spark, path, CLOSES, "month_end")
+
+
 # ---- office sheets and the current position
 
 def land_office_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +335,7 @@ def inventory_position_tables(spark: SparkSession, data_dir: str) -> dict[str, D
     s = StockInputs(spark, data_dir, files=stored(files, "position-files"))
     latest = newest.select("company_id", "report_date")
     keys = ["company_id", "report_date"]
-    val = s.valuation().join(latest, keys, "left_semi")
+    val = stored(s.valuation().join(latest, keys, "left_semi"), "position-valuation")
     tot = val.where((F.col("location") == "all") & (F.col("model") == "all"))
     head = (tot.groupBy(*keys)
             .agg(F.max(F.when(F.col("measure") == "sellable", F.col("units"))).alias("sellable_units"),
@@ -314,15 +357,13 @@ def inventory_position_tables(spark: SparkSession, data_dir: str) -> dict[str, D
         "accessories": _align_accessories(s),
         "grades": sh.sheet_grade_counts(cells).join(newest_sheet, ["company_id", "sheet_id"], "left_semi"),
         "repair_queue": sh.sheet_repair_queue(cells).join(newest_sheet, ["company_id", "sheet_id"], "left_semi"),
-        "valuation": val,
+        "valuation": (val.where(F.col("measure").isin(*cl.CONDITIONS) & (F.col("location") != "all") & (F.col("model") != "all"))
+                      .withColumnRenamed("measure", "condition")),
     }
 
 
-def inventory_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory_position_tables(spark, data_dir)["position"]
-
-
-def write_inventory_position(tables: dict[str, DataFrame], path: str) -> None:
-    """Write the position and each side table as its own Parquet folder under ``path``."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
+def inventory_position(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the latest position and its side tables together at ``path`` (a new folder by default)."""
+    path = path or run_dir(spark, "inventory-position")
+    publish(spark, inventory_position_tables(spark, data_dir), path)
+    return read_published(spark, path)["position"]

@@ -118,5 +118,11 @@ def write_by_date(df: DataFrame, path: str, date_col: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path))
 
 
+def landed_by_date(df: DataFrame, path: str, date_col: str) -> DataFrame:
+    """Write a table by date as :func:`write_by_date` does and read back all dates that it holds."""
+    write_by_date(df, path, date_col)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")

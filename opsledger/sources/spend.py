@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.functions.columns import parse_iso_date
-from opsledger.session import write_by_date
 
 TRANSACTION_COLUMNS = ["company_id", "txn_id", "txn_date", "description", "amount", "category", "source"]
 REJECT_REASONS = ("bad_date", "missing_amount")
@@ -120,12 +119,3 @@ def transaction_rejects(card_pages: DataFrame | None, bank_pages: DataFrame | No
     return (c.where(F.col("reject_reason").isNotNull())
             .groupBy("company_id", "source", F.col("reject_reason").alias("reason"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("rejected")))
-
-
-def write_spend_transactions(txns: DataFrame, path: str) -> None:
-    """Write transactions partitioned by txn_date; a rerun replaces only the dates it covers."""
-    write_by_date(txns, path, "txn_date")
-
-
-def write_rejects(rejects: DataFrame, path: str) -> None:
-    rejects.coalesce(1).write.mode("overwrite").parquet(path)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.columns import clean_sku, first_valid_date_in, parse_quantity, strip_ws
-from opsledger.session import write_by_date
 
 # Header keywords per column role, matched as case-insensitive substrings; the first
 # column (in file order) that contains any keyword takes the role.
@@ -106,9 +105,52 @@ def report_snapshots(files: DataFrame, lines: DataFrame) -> DataFrame:
     return land_stock_snapshots(files, lines).join(keep, "file_id", "left_semi")
 
 
-def write_stock_snapshots(snapshots: DataFrame, path: str) -> None:
-    """Write the snapshot table partitioned by report_date; a rerun replaces only its dates."""
-    write_by_date(snapshots, path, "report_date")
+def report_attachments(files: DataFrame, subject: str = STATUS_SUBJECT, sender: str | None = None,
+                       extensions: tuple[str, ...] = (".csv",)) -> DataFrame:
+    """The one attachment of each mail that reports are built from: its first with a wanted extension.
+
+    A mail is what one sender sent to a company at one time under one subject.  Its subject
+    must hold ``subject`` in any case; with ``sender`` only that address counts, also in
+    any case.  ``attachments`` says how many files came with the mail.
+    """
+    mail = files.where(F.lower("subject").contains(subject.lower()))
+    if sender is not None:
+        mail = mail.where(F.lower("sender") == sender.lower())
+    wanted = F.lit(False)
+    for extension in extensions:
+        wanted = wanted | F.lower("file_name").endswith(extension.lower())
+    first = F.min_by(F.struct("file_id", "file_name"), F.when(wanted, F.col("file_id")))
+    return (mail.groupBy("company_id", "arrived_at", "sender", "subject")
+            .agg(first.alias("first"), F.count("*").alias("attachments"), F.count_if(wanted).alias("_wanted"))
+            .where("_wanted > 0").select("company_id", "arrived_at", "sender", "subject", "first.*", "attachments"))
+
+
+def warehouse_names(snapshots: DataFrame) -> DataFrame:
+    """The newest description of every SKU that ever had one: company_id, sku, description.
+
+    Of the rows with a description, the report with the latest date counts (then the last to
+    arrive, then the highest file_id), and in it the first row.
+    """
+    described = snapshots.where(strip_ws("description") != "")
+    newest = F.max_by("description", F.struct("report_date", "arrived_at", "file_id", -F.col("row_no")))
+    return described.groupBy("company_id", "sku").agg(newest.alias("description"))
+
+
+def flow_file_layout(files: DataFrame) -> DataFrame:
+    """One row per daily flow attachment: whether it parsed and has its columns, and where these are."""
+    f = files.where(F.col("feed").isin(*FLOW_QTY_HEADERS))
+    qty_header = F.coalesce(*[F.when(F.col("feed") == k, F.lit(v)) for k, v in FLOW_QTY_HEADERS.items()])
+    parsed = F.col("header").isNotNull()
+    has_columns = parsed & F.array_contains("header", FLOW_ITEM_HEADER) & F.array_contains("header", qty_header)
+    return f.select("company_id", "file_id", "feed", "file_name", "arrived_at", report_date(f).alias("report_date"),
+                    parsed.alias("parsed"), F.coalesce(has_columns, F.lit(False)).alias("has_columns"),
+                    F.array_position("header", FLOW_ITEM_HEADER).alias("sku_pos"),
+                    F.array_position("header", qty_header).alias("qty_pos"))
+
+
+def flow_cells() -> tuple[Column, Column]:
+    """SKU and quantity of a line whose file's layout stands beside it."""
+    return clean_sku(_cell(F.col("sku_pos"))), parse_quantity(_cell(F.col("qty_pos")))
 
 
 def flow_file_manifest(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -119,43 +161,27 @@ def flow_file_manifest(files: DataFrame, lines: DataFrame) -> DataFrame:
     day is the earliest arrival (then lowest file_id) that parsed, has the
     columns and has rows; later copies never count.
     """
-    f = files.where(F.col("feed").isin(*FLOW_QTY_HEADERS))
-    qty_header = F.coalesce(*[F.when(F.col("feed") == k, F.lit(v)) for k, v in FLOW_QTY_HEADERS.items()])
     non_blank = F.exists(F.col("cells"), lambda c: strip_ws(c) != "")
-    counts = (lines.where(non_blank).groupBy("file_id").agg(F.count(F.lit(1)).alias("data_lines")))
-    parsed = F.col("header").isNotNull()
-    has_columns = parsed & F.array_contains("header", FLOW_ITEM_HEADER) & F.array_contains("header", qty_header)
-    m = (f.join(counts, "file_id", "left")
-         .select("company_id", "file_id", "feed", "file_name", "arrived_at",
-                 report_date(f).alias("report_date"),
-                 parsed.alias("parsed"), F.coalesce(has_columns, F.lit(False)).alias("has_columns"),
-                 (F.coalesce(F.col("data_lines"), F.lit(0)) > 0).alias("has_rows"),
-                 F.array_position("header", FLOW_ITEM_HEADER).alias("sku_pos"),
-                 F.array_position("header", qty_header).alias("qty_pos")))
+    filled = lines.where(non_blank).groupBy("file_id").agg(F.lit(True).alias("has_rows"))
+    m = flow_file_layout(files).join(filled, "file_id", "left").withColumn("has_rows", F.coalesce("has_rows", F.lit(False)))
     usable = F.col("parsed") & F.col("has_columns") & F.col("has_rows")
     w = Window.partitionBy("company_id", "feed", "report_date").orderBy(
         F.when(usable, 0).otherwise(1), "arrived_at", "file_id")
-    return m.withColumn("accepted", usable & (F.row_number().over(w) == 1))
+    return m.withColumn("accepted", usable & (F.row_number().over(w) == 1)).select(
+        "company_id", "file_id", "feed", "file_name", "arrived_at", "report_date", "parsed", "has_columns", "has_rows",
+        "sku_pos", "qty_pos", "accepted")
 
 
 def land_stock_flows(files: DataFrame, lines: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
     """Flow lines of the accepted file of each company, feed and day (non-blank SKUs only)."""
     m = manifest if manifest is not None else flow_file_manifest(files, lines)
     acc = m.where("accepted").select("file_id", "company_id", "feed", "report_date", "sku_pos", "qty_pos")
-    j = lines.join(acc, "file_id")
-    sku = clean_sku(_cell(F.col("sku_pos")))
-    return (j.select("company_id", "feed", "report_date", "file_id", "row_no", sku.alias("sku"),
-                     parse_quantity(_cell(F.col("qty_pos"))).alias("qty"))
+    sku, qty = flow_cells()
+    return (lines.join(acc, "file_id")
+            .select("company_id", "feed", "report_date", "file_id", "row_no", sku.alias("sku"), qty.alias("qty"))
             .where(F.col("sku").isNotNull() & (F.col("sku") != "")))
 
 
-def write_stock_flows(flows: DataFrame, manifest: DataFrame, path: str) -> None:
-    """Write flow lines partitioned by report_date and the per-file manifest beside them."""
-    write_by_date(flows, f"{path}/lines", "report_date")
-    write_by_date(manifest.select("company_id", "file_id", "feed", "file_name", "arrived_at", "report_date", "parsed",
-                                  "has_columns", "has_rows", "accepted"), f"{path}/manifest", "report_date")
-
-
 def report_file_log(files: DataFrame, lines: DataFrame) -> DataFrame:
     """What became of every emailed file: used, or the first reason why not.
 

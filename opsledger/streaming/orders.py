@@ -1,8 +1,8 @@
 """The current order-line table kept up to date from loads that arrive as a stream.
 
-Each batch adds the newest load of every line it holds, and reading takes the newest
-over all finished batches.  No line is ever too late, and neither repeated rows nor the
-cut between batches change the table.
+The stream appends every load, typed and cleaned, and reading takes the newest load of
+each line.  No line is ever too late, and neither repeated rows nor the cut between
+batches change the table.
 """
 
 from __future__ import annotations
@@ -10,38 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from opsledger.sources.orders import (ORDER_LINE_COLUMNS, latest_per_line, latest_per_line_with_load,
-                                      typed_order_lines)
+from opsledger.sources.orders import ORDER_LINE_COLUMNS, latest_per_line, typed_order_lines
 from opsledger.sources.tables import SCHEMAS
-from opsledger.streaming.batchlog import BatchLog
+from opsledger.streaming.sinks import append_to_table, read_table
 
-LINE_STATE = (
+LOADS = (
     "line_id BIGINT, company_id BIGINT, order_name STRING, created_at TIMESTAMP_NTZ, cancelled_at TIMESTAMP_NTZ, "
     "order_date DATE, sku STRING, price DECIMAL(18,2), quantity BIGINT, discount_amount DECIMAL(18,2), "
     "taxes DECIMAL(18,2), shipping DECIMAL(18,2), loaded_at TIMESTAMP_NTZ"
 )
 
 
-class OrderLineStream:
-    """The stored lines and their update from one batch of loads."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, fold_every: int = 32):
-        self.lines = BatchLog(spark, f"{state_dir}/lines", LINE_STATE, latest_per_line_with_load, fold_every)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.lines.append(latest_per_line_with_load(typed_order_lines(batch)), batch_id)
-
-    def current_lines(self) -> DataFrame:
-        """The whole table after the last finished batch; it may be read while the stream runs."""
-        return latest_per_line(self.lines.read()).select(*ORDER_LINE_COLUMNS)
-
-
-def start_order_lines(spark: SparkSession, folder: str, state_dir: str, checkpoint: str, files_per_trigger: int = 1,
+def start_order_lines(spark: SparkSession, folder: str, table: str, checkpoint: str, files_per_trigger: int = 1,
                       available_now: bool = True) -> StreamingQuery:
-    """Start the stream; ``available_now`` processes what has landed and stops, else it keeps running."""
+    """Append the exports that land in ``folder`` to ``table``."""
     loads = (spark.readStream.schema(SCHEMAS["order_lines"]).option("maxFilesPerTrigger", files_per_trigger)
              .parquet(folder))
-    writer = (loads.writeStream.foreachBatch(OrderLineStream(spark, state_dir).apply_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return append_to_table(typed_order_lines(loads), table, checkpoint, available_now)
+
+
+def current_order_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The whole current table after the last finished batch; it may be read while the stream runs."""
+    return latest_per_line(read_table(spark, table, LOADS)).select(*ORDER_LINE_COLUMNS)

@@ -10,10 +10,10 @@ before its own.  Late transactions are counted, not applied.  A later copy
 of an item id replaces the earlier one, so a charge re-fetched with a new
 amount, or turned into a refund, counts once, as its newest copy.
 
-State is three logs (applied items, late counts, largest date), each folded
-from time to time: to the newest copy of every item, one count per feed and one date.  Because a page's watermark depends only on earlier pages, the
-final totals do not depend on how arrivals are grouped into micro-batches,
-and a restart from the checkpoint resumes with the same result.
+The stream appends every item once, with the page it came on.  Because a page's watermark
+depends on all earlier pages of both feeds and on nothing else, the totals are worked out
+when they are read, from the items of finished batches.  They do not depend on how arrivals
+are grouped into batches, and a restart from the checkpoint resumes with the same result.
 """
 
 from __future__ import annotations
@@ -22,18 +22,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from opsledger.functions.columns import week_start
 from opsledger.sources import spend as src
 from opsledger.sources.tables import SCHEMAS
-from opsledger.streaming.batchlog import BatchLog
+from opsledger.streaming.sinks import append_to_table, read_table
 
 LATENESS_DAYS = 30
 
-ITEM_STATE = (
-    "company_id BIGINT, source STRING, item_key STRING, txn_id STRING, txn_date DATE, amount DECIMAL(18,2), "
-    "counted BOOLEAN, fetched_at TIMESTAMP_NTZ, page_id BIGINT, pos INT"
+ITEMS = (
+    "company_id BIGINT, source STRING, page_id BIGINT, fetched_at TIMESTAMP_NTZ, pos INT, item_key STRING, txn_id STRING, "
+    "txn_date DATE, amount DECIMAL(18,2), counted BOOLEAN"
 )
-LATE_STATE = "company_id BIGINT, source STRING, late_dropped BIGINT"
-MAX_STATE = "max_txn_date DATE"
 
 
 def _item_key() -> F.Column:
@@ -56,11 +55,11 @@ def stream_items(card_pages: DataFrame, bank_pages: DataFrame) -> DataFrame:
                         "txn_id", "txn_date", "amount", F.coalesce(counted, F.lit(False)).alias("counted"))
 
 
-def page_watermarks(items: DataFrame, prior_max, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Per page of one batch: the date below which its spend transactions are late.
+def page_watermarks(items: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Per page: the date below which its spend transactions are late.
 
     The running maximum over pages in arrival order is taken in two levels so
-    no single task sees the whole batch: the maximum per fetch hour, a
+    no single task sees all pages: the maximum per fetch hour, a
     running maximum over the (few) hours, then a running maximum within each
     hour.
     """
@@ -74,71 +73,38 @@ def page_watermarks(items: DataFrame, prior_max, lateness_days: int = LATENESS_D
         Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)).alias("before_hour"))
     order = Window.partitionBy("hour").orderBy("fetched_at", "source", "page_id")
     within = F.max("page_max").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    seen = F.greatest(F.lit(prior_max).cast("date"), F.col("before_hour"), F.col("within_hour"))
+    seen = F.greatest("before_hour", "within_hour")
     return (pages.withColumn("within_hour", within).join(before_hour, "hour")
             .select("source", "page_id", "fetched_at", F.date_sub(seen, lateness_days).alias("watermark")))
 
 
 def newest_copies(items: DataFrame) -> DataFrame:
     """The copy of each item that arrived last."""
-    newest = F.max_by(F.struct("txn_id", "txn_date", "amount", "counted", "fetched_at", "page_id", "pos"),
-                      F.struct("fetched_at", "page_id", "pos"))
+    newest = F.max_by(F.struct("txn_id", "txn_date", "amount", "counted"), F.struct("fetched_at", "page_id", "pos"))
     return (items.groupBy("company_id", "source", "item_key").agg(newest.alias("r"))
             .select("company_id", "source", "item_key", "r.*"))
 
 
-def late_counts(late: DataFrame) -> DataFrame:
-    return late.groupBy("company_id", "source").agg(F.sum("late_dropped").cast("bigint").alias("late_dropped"))
-
-
-def largest_date(dates: DataFrame) -> DataFrame:
-    return dates.agg(F.max("max_txn_date").alias("max_txn_date")).where("max_txn_date is not null")
-
-
-class WeeklySpendStream:
-    """The state folders and the per-batch update of the weekly spend stream."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, lateness_days: int = LATENESS_DAYS,
-                 fold_every: int = 32):
-        self.spark = spark
-        self.state_dir = state_dir
-        self.lateness_days = lateness_days
-        self.items = BatchLog(spark, f"{state_dir}/items", ITEM_STATE, newest_copies, fold_every)
-        self.late = BatchLog(spark, f"{state_dir}/late", LATE_STATE, late_counts, fold_every)
-        self.maxes = BatchLog(spark, f"{state_dir}/max_txn_date", MAX_STATE, largest_date, fold_every)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        prior_max = self.maxes.read(before=batch_id).agg(F.max("max_txn_date")).first()[0]
-        batch = batch.persist()
-        try:
-            marks = page_watermarks(batch, prior_max, self.lateness_days)
-            tagged = batch.join(marks, ["source", "page_id", "fetched_at"], "left")
-            is_late = F.col("counted") & F.col("watermark").isNotNull() & (F.col("txn_date") < F.col("watermark"))
-            tagged = tagged.withColumn("late", F.coalesce(is_late, F.lit(False)))
-            applied = tagged.where(~F.col("late"))
-            self.items.append(newest_copies(applied), batch_id)
-            self.late.append(late_counts(tagged.where("late").withColumn("late_dropped", F.lit(1))), batch_id)
-            self.maxes.append(largest_date(applied.where("counted").withColumnRenamed("txn_date", "max_txn_date")),
-                              batch_id)
-        finally:
-            batch.unpersist()
-
-    def current_items(self) -> DataFrame:
-        """The newest applied copy of every item."""
-        return newest_copies(self.items.read())
-
-    def weekly_totals(self) -> DataFrame:
-        """One row per company and week with at least one counted transaction."""
-        week = F.date_trunc("week", "txn_date").cast("date")
-        return (self.current_items().where("counted")
-                .groupBy("company_id", week.alias("week"))
-                .agg(F.sum("amount").cast("decimal(38,2)").alias("total_spend"),
-                     F.count(F.lit(1)).alias("txn_count"),
-                     F.max("amount").cast("decimal(18,2)").alias("largest")))
-
-    def late_dropped(self) -> DataFrame:
-        """Late spend transactions per company and feed, not applied to the totals."""
-        return late_counts(self.late.read())
+def judged_items(items: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Every item with whether it came too late to count."""
+    marks = page_watermarks(items, lateness_days)
+    late = F.col("counted") & (F.col("txn_date") < F.col("watermark"))
+    return (items.join(marks, ["source", "page_id", "fetched_at"])
+            .withColumn("late", F.coalesce(late, F.lit(False))).drop("watermark"))
+
+
+def weekly_totals(items: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """One row per company and week with at least one counted transaction."""
+    current = newest_copies(judged_items(items, lateness_days).where("not late")).where("counted")
+    return (current.groupBy("company_id", week_start("txn_date").alias("week"))
+            .agg(F.sum("amount").cast("decimal(38,2)").alias("total_spend"), F.count(F.lit(1)).alias("txn_count"),
+                 F.max("amount").cast("decimal(18,2)").alias("largest")))
+
+
+def late_dropped(items: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Late spend transactions per company and feed, which no total holds."""
+    return (judged_items(items, lateness_days).where("late").groupBy("company_id", "source")
+            .agg(F.count(F.lit(1)).alias("late_dropped")))
 
 
 def read_page_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
@@ -147,12 +113,14 @@ def read_page_stream(spark: SparkSession, folder: str, table: str, files_per_tri
             .parquet(folder))
 
 
-def start_weekly_spend(spark: SparkSession, card_folder: str, bank_folder: str, state_dir: str,
-                       checkpoint: str, files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream; ``available_now`` processes what has landed and stops, else it keeps running."""
-    job = WeeklySpendStream(spark, state_dir)
+def start_weekly_spend(spark: SparkSession, card_folder: str, bank_folder: str, table: str, checkpoint: str,
+                       files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Append the items of the pages that land in both folders to ``table``."""
     items = stream_items(read_page_stream(spark, card_folder, "card_pages", files_per_trigger),
                          read_page_stream(spark, bank_folder, "bank_pages", files_per_trigger))
-    writer = items.writeStream.foreachBatch(job.apply_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return append_to_table(items, table, checkpoint, available_now)
+
+
+def spend_items(spark: SparkSession, table: str) -> DataFrame:
+    """Every item of the pages that finished batches have read."""
+    return read_table(spark, table, ITEMS)

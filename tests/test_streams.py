@@ -1,70 +1,108 @@
-"""Stream state: finished batches only, repeats and folding without effect."""
+"""Streams: the same result for any cut between batches, for resent files and after a restart."""
 
-import itertools
+import datetime as dt
 import uuid
+from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from opsledger.plans.stock import StockInputs, close_from_inputs
 from opsledger.session import shared_dir
-from opsledger.sources import orders as src
+from opsledger.sources import orders as order_src
+from opsledger.sources import stock as stock_src
 from opsledger.sources.tables import SCHEMAS, Tables
-from opsledger.streaming import spend
-from opsledger.streaming.batchlog import BatchLog
-from opsledger.streaming.orders import OrderLineStream, start_order_lines
+from opsledger.streaming import close, flows, orders, spend
 
 
-def _folder(spark):
-    return f"{shared_dir(spark)}/state-{uuid.uuid4().hex[:8]}"
+@pytest.fixture
+def folder(spark):
+    return f"{shared_dir(spark)}/stream-{uuid.uuid4().hex[:8]}"
 
 
 def _rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_log_folds_and_ignores_unfinished_and_repeated_writes(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), "n BIGINT", fold=lambda df: df.selectExpr("sum(n) AS n"), fold_every=3)
-    for batch in range(8):
-        log.append(spark.createDataFrame([(10 ** batch,)], "n BIGINT"), batch)
-    assert log.read().count() < 4 and sum(r.n for r in log.read().collect()) == 11_111_111
-    log.append(spark.createDataFrame([(10 ** 7,)], "n BIGINT"), 7)
-    assert sum(r.n for r in log.read().collect()) == 11_111_111
-    assert [sum(r.n for r in log.read(before=n).collect()) for n in (7, 4, 3, 0)] == [1_111_111, 1111, 111, 0]
-    spark.createDataFrame([(5,)], "n BIGINT").write.parquet(str(tmp_path / f"{8:019d}-batch-stopped"))
-    (tmp_path / f"{8:019d}-batch-stopped" / "_SUCCESS").unlink()
-    assert sum(r.n for r in log.read().collect()) == 11_111_111
-
-
-def test_order_lines_are_whole_after_every_batch(spark, odd_dir):
-    raw = Tables(spark, odd_dir).order_lines.persist()
-    days = [r[0] for r in raw.selectExpr("to_date(loaded_at) AS d").distinct().orderBy("d").collect()]
-    cuts = [days[i * len(days) // 5] for i in range(5)] + [None]
-    state = _folder(spark)
-    for batch, (start, end) in enumerate(itertools.pairwise(cuts)):
-        rows = raw.where(f"to_date(loaded_at) >= '{start}'" + (f" and to_date(loaded_at) < '{end}'" if end else ""))
-        for _ in range(1 + batch % 2):  # every other batch runs twice
-            OrderLineStream(spark, state, fold_every=2).apply_batch(rows, batch)
-        seen = raw.where(f"to_date(loaded_at) < '{end}'") if end else raw
-        assert _rows(OrderLineStream(spark, state).current_lines()) == _rows(src.land_order_lines(seen))
-
-
-def test_order_lines_resume_from_the_checkpoint(spark, sf0001):
-    raw = Tables(spark, sf0001).order_lines
-    base = _folder(spark)
-    for part in ("line_id % 3 = 0", "line_id % 3 > 0"):
-        raw.where(part).coalesce(1).write.mode("append").parquet(f"{base}/landing")
-        start_order_lines(spark, f"{base}/landing", f"{base}/state", f"{base}/checkpoint").awaitTermination()
-    assert _rows(OrderLineStream(spark, f"{base}/state").current_lines()) == _rows(src.land_order_lines(raw))
-
-
-def test_weekly_spend_is_the_same_with_folded_state(spark, sf0001):
-    t = Tables(spark, sf0001)
-    bank = spark.createDataFrame([], SCHEMAS["bank_pages"])
-    items = spend.stream_items(t.card_pages, bank).persist()
-    edges = items.selectExpr("percentile_approx(fetched_at, array(0.25, 0.5, 0.75)) AS e").first().e
-    parts = [f"fetched_at <= '{edges[0]}'", f"fetched_at > '{edges[0]}' and fetched_at <= '{edges[1]}'",
-             f"fetched_at > '{edges[1]}' and fetched_at <= '{edges[2]}'", f"fetched_at > '{edges[2]}'"]
-    found = []
-    for fold_every in (1, 100):
-        job = spend.WeeklySpendStream(spark, _folder(spark), fold_every=fold_every)
-        for batch, part in enumerate(parts):
-            job.apply_batch(items.where(part), batch)
-        found.append((_rows(job.weekly_totals()), _rows(job.late_dropped())))
-    assert found[0] == found[1] and found[0][0]
+def _land(df, folder):
+    """The next file to arrive."""
+    df.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_order_lines_resume_from_the_checkpoint(spark, odd_dir, folder):
+    raw = Tables(spark, odd_dir).order_lines
+    assert orders.current_order_lines(spark, f"{folder}/loads").count() == 0
+    seen = None
+    for part in ("line_id % 3 = 0", "line_id % 3 = 1", "line_id % 3 > 0"):  # the last one repeats rows
+        _land(raw.where(part), f"{folder}/landing")
+        seen = raw.where(part) if seen is None else seen.unionByName(raw.where(part))
+        orders.start_order_lines(spark, f"{folder}/landing", f"{folder}/loads", f"{folder}/checkpoint").awaitTermination()
+        assert _rows(orders.current_order_lines(spark, f"{folder}/loads")) == _rows(order_src.land_order_lines(seen))
+
+
+def test_late_spend_is_counted_apart_and_a_newer_copy_replaces(spark, folder):
+    t = dt.datetime
+
+    def item(i, day, cents):  # made-up card charges
+        return (i, day, None, "SHOP", (cents, "USD"), ("Retail",))
+
+    pages = [
+        (1, 9, t(2025, 3, 1), None, [item("a", "2025-03-01", 1000), item("b", "2025-03-01", 500)]),
+        (2, 9, t(2025, 3, 2), None, [item("c", "2025-01-10", 700), item("b", "2025-01-09", 900)]),  # over 30 days behind
+        (3, 9, t(2025, 3, 3), None, [item("b", "2025-03-01", 800), item("d", "2025-01-31", 300)]),
+        (4, 9, t(2025, 3, 4), None, [item("a", "2025-03-01", -1000), item("e", "2025-03-02", 50)]),  # a became a refund
+    ]
+    card = spark.createDataFrame(pages, SCHEMAS["card_pages"])
+    spark.createDataFrame([], SCHEMAS["bank_pages"]).write.parquet(f"{folder}/bank")
+    for part in ("page_id < 3", "page_id >= 3"):
+        _land(card.where(part), f"{folder}/card")
+        spend.start_weekly_spend(spark, f"{folder}/card", f"{folder}/bank", f"{folder}/items",
+                                 f"{folder}/checkpoint").awaitTermination()
+    items = spend.spend_items(spark, f"{folder}/items")
+    assert _rows(spend.weekly_totals(items)) == [
+        (9, dt.date(2025, 1, 27), Decimal("3.00"), 1, Decimal("3.00")),
+        (9, dt.date(2025, 2, 24), Decimal("8.50"), 2, Decimal("8.00"))]
+    assert _rows(spend.late_dropped(items)) == [(9, "card", 2)]
+
+
+def test_a_resent_flow_file_adds_nothing(spark, folder):
+    def file(i, day, header=("Item #", "Shipped QTY")):
+        return (i, 1, "shipped", "Items Shipped Today-2025-03-03.csv", "s", "x", dt.datetime(2025, 3, day), list(header))
+
+    lines = spark.createDataFrame([(2, 1, ["", " "]), (3, 1, ["5.0", "1,000"]), (3, 2, ["5", "1"]), (3, 3, ["", "7"]),
+                                   (4, 1, ["5", "9"]), (5, 1, ["6", "9"]), (6, 1, ["7", "9"])], SCHEMAS["inventory_lines"])
+    # The first file lacks a column, the second is empty, the third counts; the others come later.
+    for batch in ([file(6, 4, ["Item #", "Qty"]), file(2, 4)], [file(4, 6), file(3, 5)], [file(5, 7)]):
+        _land(spark.createDataFrame(batch, SCHEMAS["inventory_files"]), f"{folder}/files")
+        flows.start_flow_reports(spark, f"{folder}/files", lines, f"{folder}/reports", f"{folder}/checkpoint").awaitTermination()
+    assert flows.flow_reports(spark, f"{folder}/reports").collect() == [(1, "shipped", dt.date(2025, 3, 3), "5", 1001.0, 3)]
+
+
+def test_a_month_closes_once_and_a_forced_close_replaces_it(spark, sf0001, folder):
+    files = Tables(spark, sf0001).inventory_files
+    landing, closes = f"{folder}/files", f"{folder}/closes"
+    middle = files.selectExpr("percentile_approx(cast(arrived_at as timestamp), 0.5) AS t").first().t
+    early = F.col("arrived_at").cast("timestamp") <= F.lit(middle)
+    for part in (early, ~early, early & F.lit(False)):
+        _land(files.where(part), landing)
+        close.start_month_close(spark, sf0001, landing, closes, f"{folder}/checkpoint").awaitTermination()
+    found = {(r.company_id, r.month_end): r for r in close.emitted_closes(spark, closes).collect()}
+    assert len(found) == close.emitted_closes(spark, closes).count()
+
+    triggers, first = {}, {}
+    reports = stock_src.status_file_manifest(files).where("readable").orderBy("arrived_at", "file_id").collect()
+    for r in reports:
+        month = r.report_date.replace(day=1)
+        first[r.company_id] = min(month, first.get(r.company_id, month))
+        if r.report_date.day <= 7 and month > first[r.company_id]:
+            triggers.setdefault((r.company_id, month - dt.timedelta(days=1)), r)
+    assert set(found) == set(triggers)
+    company, month_end = key = max(found)
+    known = files.where((F.col("company_id") == company) & (F.col("arrived_at") <= F.lit(triggers[key].arrived_at)))
+    month = F.col("month_end") == F.lit(month_end)
+    assert close_from_inputs(StockInputs(spark, sf0001, files=known)).where(month).first() == found[key]
+
+    close.force_close(spark, sf0001, landing, closes, company, month_end)
+    after = {(r.company_id, r.month_end): r for r in close.emitted_closes(spark, closes).collect()}
+    everything = close_from_inputs(StockInputs(spark, sf0001)).where(month & (F.col("company_id") == company)).first()
+    assert after == found | {key: everything}
