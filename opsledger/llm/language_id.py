@@ -41,7 +41,7 @@ def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     keep = letter.copy()
     keep[1:] |= letter[:-1]  # of several other characters in a row the first stays, as a blank
-    c = np.concatenate([[BLANK], np.where(letter, points, BLANK)[keep], [BLANK]])
+    c = np.concatenate([[BLANK], np.where(letter, points, BLANK)[keep], np.full(int(letter[-1]), BLANK)])
     pairs = (c[:-1] << 21) | c[1:]
     grams = np.concatenate([c[c != BLANK], pairs, (pairs[:-1] << 21) | c[2:]])
     grams.sort()
@@ -79,8 +79,8 @@ def learn_profiles(labelled: DataFrame, profile_grams: int = PROFILE_GRAMS) -> D
     counts = labelled.where("text is not null and lang is not null").select("text", "lang").mapInArrow(
         count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    return (counts.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < profile_grams)
-            .select("lang", "gram", "rank"))
+    return (counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= profile_grams)
+            .select("lang", "gram", (F.col("place") - 1).alias("rank")))
 
 
 class _Profiles:

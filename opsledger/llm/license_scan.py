@@ -25,15 +25,22 @@ PHRASES = [
     ("cc-by", "cc by"),
     ("mit", "mit license"),
 ]
-#: GNU licences: label, name, abbreviation and version.
+#: GNU licences: label, name, abbreviation, version and the date under the title of their text.
 GNU_LICENSES = [
-    ("agpl-3.0", "affero general public license", "agpl", "3"),
-    ("gpl-1.0", "general public license", "gpl", "1"),
-    ("gpl-2.0", "general public license", "gpl", "2"),
-    ("gpl-3.0", "general public license", "gpl", "3"),
-    ("lgpl-2.0", "library general public license", "lgpl", "2"),
-    ("lgpl-2.1", "lesser general public license", "lgpl", "2 1"),
-    ("lgpl-3.0", "lesser general public license", "lgpl", "3"),
+    ("agpl-3.0", "affero general public license", "agpl", "3", "19 november 2007"),
+    ("gpl-1.0", "general public license", "gpl", "1", "february 1989"),
+    ("gpl-2.0", "general public license", "gpl", "2", "june 1991"),
+    ("gpl-3.0", "general public license", "gpl", "3", "29 june 2007"),
+    ("lgpl-2.0", "library general public license", "lgpl", "2", "june 1991"),
+    ("lgpl-2.1", "lesser general public license", "lgpl", "2 1", "february 1999"),
+    ("lgpl-3.0", "lesser general public license", "lgpl", "3", "29 june 2007"),
+]
+#: SPDX identifiers; endings such as -only and -or-later may follow.
+SPDX_LICENSES = [
+    "AGPL-3.0", "Apache-1.1", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "CC-BY-3.0",
+    "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0", "CDDL-1.0", "EPL-1.0", "EPL-2.0", "EUPL-1.2", "GPL-1.0",
+    "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0", "PostgreSQL", "Unlicense", "WTFPL",
+    "Zlib",
 ]
 #: Conditions of the Creative Commons licences and how their notices spell them.
 CC_CONDITIONS = {
@@ -47,14 +54,22 @@ CC_VERSIONS = ["2.0", "2.5", "3.0", "4.0"]
 
 
 def _gnu_statements() -> Iterator[tuple[str, str]]:
-    """A GNU licence named with its version, whatever leads up to it."""
-    published = "[as published by the free software foundation] [either]"
-    for label, name, short, version in GNU_LICENSES:
+    """Grants of a GNU licence with its version, and the titles of their texts; a mere mention is neither."""
+    published, terms = "[as published by the free software foundation] [either]", "under [the] [terms of] [the]"
+    for label, name, short, version, date in GNU_LICENSES:
         for spelled in (f"version {version}", f"v {version}", f"v{version}"):
-            yield label, f"gnu {name} [{short}] {published} {spelled}"
-        yield label, f"version {version} of the gnu {name}"
+            yield label, f"{terms} gnu {name} [{short}] {published} {spelled}"
+            yield label, f"{terms} [gnu] {short} {spelled}"
+            yield label, f"{short} {spelled} or [any] later"
+        yield label, f"{terms} version {version} of the gnu {name}"
+        yield label, f"gnu {name} version {version} {date}"
     # Without "of the license", this would also fit version 2.1.
-    yield "lgpl-2.0", f"gnu lesser general public license [lgpl] {published} version 2 of the license"
+    yield "lgpl-2.0", f"{terms} gnu lesser general public license [lgpl] {published} version 2 of the license"
+
+
+def _spdx_statements() -> Iterator[tuple[str, str]]:
+    for name in SPDX_LICENSES:
+        yield name.lower(), f"spdx license identifier {name.lower().replace('-', ' ').replace('.', ' ')}"
 
 
 def _cc_statements() -> Iterator[tuple[str, str]]:
@@ -66,19 +81,36 @@ def _cc_statements() -> Iterator[tuple[str, str]]:
                    f"under [a] [the] [terms of the] [creative commons] {name} [{short}] [license] [version] {number}")
 
 
-#: Statements that grant a licence: label and template.
+#: What the BSD licences share, up to the clauses that tell them apart.
+BSD_CLAUSES = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following"
+    " conditions are met [1] redistributions of source code must retain the above copyright notice this list of conditions and"
+    " the following disclaimer [2] redistributions in binary form must reproduce the above copyright notice this list of"
+    " conditions and the following disclaimer in the documentation and or other materials provided with the distribution")
+#: Statements that grant a licence: label and template. Texts of licences are given up to where their warranty ends.
 STATEMENTS = [
     ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided"
-            " that the following conditions are met"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is"
-            " hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("bsd-2-clause", f"{BSD_CLAUSES} this software is provided by <who:12> as is"),
+    ("bsd-3-clause", f"{BSD_CLAUSES} [3] neither the name of <who:12> nor the names of its contributors may be used to endorse or"
+                     " promote products derived from this software without specific prior written permission this software is"
+                     " provided by <who:12> as is"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
+            " provided that the above copyright notice and this permission notice appear in all copies the software is provided"
+            " as is and the author disclaims all warranties"),
     ("mit-notice", "[this software is] released under the mit license"),
-    ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of <what:12> to deal in"
-                 " <subject:4> without restriction"),
+    ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of <what:12> to deal in <subject:4>"
+                 " without restriction including without limitation the rights to use copy modify merge publish distribute"
+                 " sublicense and or sell copies of <subject:4> and to permit persons to whom <subject:4> is furnished to do so"
+                 " subject to the following conditions the above copyright notice and this permission notice shall be included in"
+                 " all copies or substantial portions of the <subject:2> the <subject:2> is provided as is without warranty of any"
+                 " kind"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use"
+                  " compile sell or distribute this software either in source code form or as a compiled binary for any purpose"
+                  " commercial or non commercial and by any means"),
     *_gnu_statements(),
     *_cc_statements(),
+    *_spdx_statements(),
 ]
 NOT_IN_WORDS = bytes(i for i in range(128) if not chr(i).isalnum())
 WORDS = bytes.maketrans(NOT_IN_WORDS, b" " * len(NOT_IN_WORDS))

@@ -96,7 +96,7 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     ``pages`` has page_id and host, ``outcomes`` page_id and bad (boolean).  Hosts
     without labelled pages take their domain's share.  Without any label all shares are 0.5.
     """
-    labelled = pages.select("page_id", "host").join(outcomes, "page_id", "left")
+    labelled = pages.select("page_id", "host").distinct().join(outcomes, "page_id", "left")
     hosts = _levels(labelled.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad")))
     hosts = stored(hosts, "hosts")  # each level reads it again
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()

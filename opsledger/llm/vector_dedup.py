@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from opsledger.llm.components import connected_components
 from opsledger.session import stored
 
-BLOCK_VECTORS = 8192
+BLOCK_VECTORS = 16_384
 TILE_VECTORS = 1024
 ROUNDING = 1e-5  # of the single-precision bounds
 
@@ -33,14 +34,11 @@ def _matrix(column: pa.Array, dims: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dims)
 
 
-def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """Vectors of the usual number of dimensions without null, infinite or only zero components."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """One vector for each vec_id, without null, infinite or only zero components."""
     once = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
-    sizes = once.where("embedding is not null").groupBy(F.size("embedding").alias("dims")).count()
-    usual = sizes.orderBy(F.desc("count"), "dims").first()
-    dims = usual.dims if usual else 0
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return once.where((F.size("embedding") == dims) & finite & F.exists("embedding", lambda x: x != 0)), dims
+    return once.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
 def _scaled(rows: np.ndarray) -> np.ndarray:
@@ -126,39 +124,44 @@ def _compare(threshold: float, dims: int):
     return compare
 
 
+def _links(vectors: DataFrame, dims: int, n: int, threshold: float) -> DataFrame:
+    """Links among ``n`` vectors of one number of dimensions: vec_id, other (one it is linked with), links."""
+    axes, n_blocks = principal_axes(vectors, dims), math.ceil(n / BLOCK_VECTORS)
+
+    def pack(group: pa.Table) -> pa.Table:
+        rows = _scaled(_matrix(pc.cast(group["embedding"].combine_chunks(), pa.list_(pa.float64())), dims)) @ axes
+        return pa.table({"block": group["block"][:1], "ids": [group["vec_id"].to_numpy().tobytes()],
+                         "rows": [np.ascontiguousarray(rows).tobytes()]})
+
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias("block")
+    blocks = vectors.select(block, "vec_id", "embedding").groupBy("block").applyInArrow(
+        pack, "block long, ids binary, rows binary")
+    partner = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("partner")
+    pairs = blocks.select("*", partner).select("block", "ids", "rows", F.least("block", "partner").alias("low"),
+                                               F.greatest("block", "partner").alias("high"))
+    return pairs.groupBy("low", "high").applyInArrow(_compare(threshold, dims), "vec_id long, other long, links long")
+
+
 def near_duplicates(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Link vectors with a cosine of at least ``threshold`` and keep one of each linked group.
 
     ``vectors`` needs ``vec_id`` and ``embedding``; other columns are ignored.  Vectors
-    that are null, zero, hold a null or non-finite component, or have another number of
-    dimensions than most, link with nothing.  Rows that repeat a vec_id count as one
+    that are null, zero, or hold a null or non-finite component link with nothing, and
+    others only with vectors of as many dimensions.  Rows that repeat a vec_id count as one
     vector, the largest of them; rows without one as well.
 
     Returns one row per vec_id: vec_id, n_links (other vectors linked directly),
     component_id (smallest vec_id that links reach) and kept (it is that one).
     """
-    usable, dims = _usable(vectors)
     everyone = vectors.select(F.col("vec_id").cast("long").alias("vec_id")).distinct()
-    usable = stored(usable.where("vec_id is not null"), "vectors")
-    n_blocks = math.ceil(usable.count() / BLOCK_VECTORS)
-    if not n_blocks:
+    usable = stored(_usable(vectors), "vectors")
+    sizes = usable.groupBy(F.size("embedding").alias("dims")).count().collect()
+    if not sizes:
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                                F.lit(True).alias("kept"))
-    axes = principal_axes(usable, dims)
-
-    def pack(group: pa.Table) -> pa.Table:
-        rows = _scaled(_matrix(pc.cast(group["embedding"].combine_chunks(), pa.list_(pa.float64())), dims)) @ axes
-        return pa.table({"block": group["block"][:1], "ids": [group["vec_id"].to_numpy().tobytes()],
-                         "rows": [np.ascontiguousarray(rows).tobytes()]})
-
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias("block")
-    blocks = usable.select(block, "vec_id", "embedding").groupBy("block").applyInArrow(
-        pack, "block long, ids binary, rows binary")
-    partner = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("partner")
-    pairs = blocks.select("*", partner).select("block", "ids", "rows", F.least("block", "partner").alias("low"),
-                                               F.greatest("block", "partner").alias("high"))
-    found = stored(pairs.groupBy("low", "high").applyInArrow(
-        _compare(threshold, dims), "vec_id long, other long, links long"), "vector-links")
+    found = [stored(_links(usable.where(F.size("embedding") == size.dims), size.dims, size["count"], threshold), "vector-links")
+             for size in sizes]
+    found = reduce(DataFrame.unionByName, found)
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     groups = connected_components(spark, found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     component = F.coalesce("component", "vec_id")

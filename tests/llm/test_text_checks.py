@@ -1,5 +1,7 @@
+import functools
 import os
 import re
+from collections import Counter
 
 from opsledger.llm import language_id, license_scan
 from opsledger.llm.queries import document_languages
@@ -25,6 +27,36 @@ def test_languages_of_odd_texts(spark, documents, odd_texts):
     assert {r.lang_pred for r in language_id.identify(docs, learned.limit(0)).collect()} == {"und"}
 
 
+def test_languages_equal_brute_force(spark, documents):
+    """Profiles and out-of-place distances worked out word by word."""
+    size = 12
+
+    def ranked(text):
+        grams = Counter()
+        for word in re.findall(r"[^\W\d_]+", text.lower()):
+            padded = f" {word} "
+            grams.update(padded[i:i + n] for n in (1, 2) for i in range(len(padded) - n + 1) if padded[i:i + n] != " ")
+        letters = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
+        grams.update(letters[i:i + 3] for i in range(len(letters) - 2))
+
+        def code(gram):
+            return functools.reduce(lambda a, c: a << 21 | ord(c), gram, 0)
+
+        return sorted(grams, key=lambda g: (-grams[g], code(g)))[:size]
+
+    labelled = {"aa": "banana bandana band", "bb": "cocoon cocoa noon", "cc": "banana cocoon"}
+    learned = language_id.learn_profiles(spark.createDataFrame([(t, k) for k, t in labelled.items()], "text string, lang string"), size)
+    profiles = {lang: ranked(text) for lang, text in labelled.items()}
+    texts = ["banana", "cocoa noon", "band coon", "zzz", "Noon, banana! 7", "x"]
+    docs = documents(texts).selectExpr("struct(doc_id) AS document", "text")
+    found = {r.document.doc_id: (r.lang_pred, round(r.score, 9)) for r in language_id.identify(docs, learned, size).collect()}
+    for i, text in enumerate(texts):
+        own = ranked(text)
+        moved = {lang: sum(abs(known.index(g) - at) if g in known else size for at, g in enumerate(own)) for lang, known in profiles.items()}
+        best = min(moved, key=lambda lang: (moved[lang], lang))  # equal distances, as of "zzz", go to the first name
+        assert found[i] == (best, round(1 - moved[best] / (size * len(own)), 9))
+
+
 def test_ngram_counts():
     grams, counts = language_id.count_grams("Ab1, ab")
     a, b, _ = ord("a"), ord("b"), language_id.BLANK
@@ -89,3 +121,25 @@ def test_published_notices(spark, documents):
         "Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd-4.0"}.items()}
     found = {r.doc_id: (r.labels, r.score) for r in license_scan.scan(documents(list(notices))).collect()}
     assert found == {i: (labels, 1.0) for i, labels in enumerate(notices.values())}
+
+
+def test_texts_of_licences_and_mentions(spark, documents):
+    clauses = dict(reversed(license_scan.STATEMENTS))  # the full text stands before other statements of a label
+    filled = {label: re.sub(r"<\w+:\d+>", "the software", clauses[label]).replace("[", "").replace("]", "")
+              for label in ("mit-text", "bsd-2-clause", "bsd-3-clause", "isc", "unlicense")}
+    texts = {text: label for label, text in filled.items()}
+    texts |= {
+        # Changed for the test: a condition added, and a beginning that goes on in another way.
+        filled["mit-text"].replace("is provided as is", "shall be used for good not evil and is provided as is"): "",
+        clauses["bsd-2-clause"].split(" [1]")[0] + " for non-commercial use only": "",
+        "GNU General Public License, version 3, is incompatible with our code and we do not use it": "gpl",
+        "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0", "SPDX-License-Identifier: MIT": "mit", "GPL v2 or later": "gpl-2.0",
+    }
+    found = {r.doc_id: r.labels for r in license_scan.scan(documents(list(texts))).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
+def test_no_documents(spark, documents):
+    assert license_scan.scan(documents(["x"]).limit(0)).count() == 0
+    learned = language_id.learn_profiles(documents(["x"]).selectExpr("text", "'en' AS lang").limit(0))
+    assert learned.count() == 0

@@ -1,6 +1,6 @@
 import pytest
 
-from opsledger.llm.url_reputation import RULES, _levels, judge
+from opsledger.llm.url_reputation import RULES, _levels, host_reputation, judge
 
 
 def test_host_path_and_longest_rule(spark):
@@ -36,3 +36,32 @@ def test_reputation_follows_labels_and_domains(spark, suffix):
     found = {r.page_id: r.verdict for r in judge(pages, labels, []).collect()}
     assert len(found) == len(rows)
     assert [found[i] for i in (0, 199, 200, 399, 400, 401, 402)] == ["block", "block", "allow", "allow", "block", "allow", "allow"]
+
+
+def test_shares_equal_brute_force(spark):
+    """Every level's shares and prior weights worked out host by host; repeated pages count once."""
+    outcomes = {"a.x.net": [1, 1, 1], "b.x.net": [0, 1], "y.net": [0] * 6, "z.org": [1, 0, 0], "new.x.net": []}
+    rows, labels = [], []
+    for host, bad in outcomes.items():
+        for value in bad or [None]:
+            labels += [(len(rows), bool(value))] if value is not None else []
+            rows.append((len(rows), host))
+    pages = spark.createDataFrame(rows + rows[:1] * 5, "page_id long, host string")
+    found = {r.host: (r.share, r.labels) for r in host_reputation(pages, spark.createDataFrame(labels, "page_id long, bad boolean")).collect()}
+
+    every = [x for bad in outcomes.values() for x in bad]
+    share = dict.fromkeys(outcomes, (sum(every) + 1) / (len(every) + 2))
+    for parts in (1, 2, 9):  # suffix, domain, host
+        groups = {}
+        for host in outcomes:
+            groups.setdefault(".".join(host.split(".")[-parts:]), []).append(host)
+        members = [(hosts, [x for host in hosts for x in outcomes[host]], share[hosts[0]]) for hosts in groups.values()]
+        counted = [(len(bad), sum(bad) / len(bad), parent) for _, bad, parent in members if bad]
+        spread = sum(n * (own - parent) ** 2 for n, own, parent in counted)
+        noise = sum(parent * (1 - parent) for _, _, parent in counted)
+        room = sum(parent * (1 - parent) * (n - 1) for n, _, parent in counted)
+        overlap = min(max((spread - noise) / room, 0.001), 0.5)
+        weight = (1 - overlap) / overlap
+        weights = {host: len(bad) + weight for hosts, bad, _ in members for host in hosts}
+        share = {host: (sum(bad) + weight * parent) / (len(bad) + weight) for hosts, bad, parent in members for host in hosts}
+    assert found == {host: (pytest.approx(share[host]), pytest.approx(weights[host])) for host in outcomes}

@@ -31,6 +31,13 @@ def test_equals_brute_force(spark, monkeypatch, block):
     assert found == expected | {k: (0, k, True) for k in odd}
 
 
+def test_each_number_of_dimensions_is_compared(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [2.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [3.0, 0.1]), (6, [1.0]), (7, [-1.0])]
+    found = vector_dedup.near_duplicates(spark, build(spark, [(*r, "x") for r in rows])).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (0, 7)}
+
+
 def test_no_usable_vectors(spark):
     assert vector_dedup.near_duplicates(spark, build(spark, [])).count() == 0
     assert vector_dedup.near_duplicates(spark, build(spark, [(1, None, "x")])).collect() == [(1, 0, 1, True)]
