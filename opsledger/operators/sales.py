@@ -255,6 +255,32 @@ def sales_trends(weekly: DataFrame) -> DataFrame:
     )
 
 
+def revenue_drivers(lines: DataFrame) -> DataFrame:
+    """How much of each week's change in revenue came from units and how much from prices, per SKU.
+
+    A week is compared with the one before if the company has lines in both.  Lines without a
+    SKU are one product.  The volume effect values the change in units at last week's price.
+    A product that is new or gone has no price to compare, so its whole change is volume.
+    """
+    weekly = (lines.groupBy("company_id", week_start("order_date").alias("week"), F.when(F.col("sku") != "", F.col("sku")).alias("sku"))
+              .agg(F.sum("quantity").alias("units"), F.sum(F.col("price") * F.col("quantity")).cast(MONEY).alias("revenue")))
+    none, free = F.lit(0).cast("bigint"), F.lit(0).cast(MONEY)
+    current = weekly.select("*", none.alias("prev_units"), free.alias("prev_revenue"))
+    previous = weekly.select("company_id", F.date_add("week", 7).alias("week"), "sku", none.alias("units"), free.alias("revenue"),
+                             F.col("units").alias("prev_units"), F.col("revenue").alias("prev_revenue"))
+    weeks = weekly.select("company_id", "week").distinct()
+    compared = weeks.join(weeks.select("company_id", F.date_add("week", 7).alias("week")), ["company_id", "week"])
+    totals = ["units", "prev_units", "revenue", "prev_revenue"]
+    both = (current.unionByName(previous).groupBy("company_id", "week", "sku").agg(*[F.sum(c).alias(c) for c in totals])
+            .join(compared, ["company_id", "week"], "left_semi")
+            .withColumn("change", F.col("revenue") - F.col("prev_revenue")))
+    change, was = F.col("change").cast("double"), F.col("prev_revenue").cast("double")
+    volume = F.when((F.col("units") == 0) | (F.col("prev_units") == 0), change).otherwise(
+        (F.col("units") - F.col("prev_units")) * was / F.when(F.col("prev_units") != 0, F.col("prev_units")))
+    return both.select("company_id", "week", "sku", "units", "prev_units", *[F.col(c).cast(MONEY).alias(c) for c in
+                       ("revenue", "prev_revenue", "change")], volume.alias("volume_effect"), (change - volume).alias("price_effect"))
+
+
 def report_periods(lines: DataFrame, as_of) -> DataFrame:
     """Report period of each distinct order date for a run on ``as_of``.
 

@@ -54,6 +54,11 @@ def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.order_rollup(current_lines(spark, data_dir), _catalog(spark, data_dir))
 
 
+def revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's change in revenue per SKU, split into units and prices."""
+    return ops.revenue_drivers(current_lines(spark, data_dir))
+
+
 def _orders(spark, data_dir):
     return ops.order_rollup_with_day(current_lines(spark, data_dir), _catalog(spark, data_dir))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from opsledger.operators import close as cl
 from opsledger.operators import inventory as inv
+from opsledger.operators import planning
 from opsledger.operators import sheets as sh
 from opsledger.session import landed_by_date, path_exists, prepare_session, run_dir, stored
 from opsledger.sources import stock as src
@@ -229,6 +230,18 @@ def unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.unshipped_orders(land_order_lines(s.t.order_lines), s.flows(), s.stored_flow_manifest())
 
 
+def purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to order after each stock report, and at what cost."""
+    s = StockInputs(spark, data_dir)
+    return planning.purchase_plan(s.health_seq(), s.report_rows(), s.catalog, s.t.unit_values)
+
+
+def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stockout with the units and revenue that it is likely to have cost."""
+    s = StockInputs(spark, data_dir)
+    return planning.stockout_losses(s.report_rows(), land_order_lines(s.t.order_lines))
+
+
 def combine_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return StockInputs(spark, data_dir).combined()
 
