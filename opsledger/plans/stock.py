@@ -23,6 +23,10 @@ from opsledger.sources.published import publish, read_published
 from opsledger.sources.tables import Tables
 
 
+FLOW_MANIFEST = ("company_id BIGINT, file_id BIGINT, feed STRING, file_name STRING, arrived_at TIMESTAMP_NTZ, report_date DATE, "
+                 "parsed BOOLEAN, has_columns BOOLEAN, has_rows BOOLEAN, accepted BOOLEAN")
+
+
 class StockInputs:
     """Lazily built shared inputs of the stock jobs for one data folder."""
 
@@ -102,12 +106,12 @@ def land_stock_snapshots(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def land_stock_flows(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Land the lines of the accepted shipped and received files, and a manifest of all, by report date.
+    """Land the lines of the accepted shipped and received files by report date, and save a manifest of all files.
 
     Both lie under ``path`` (a new folder by default); a rerun replaces the dates that it covers.
     """
     s, path = StockInputs(spark, data_dir), path or run_dir(spark, "stock-flows")
-    landed_by_date(s.stored_flow_manifest().drop("sku_pos", "qty_pos"), f"{path}/manifest", "report_date")
+    write_period_snapshot(s.stored_flow_manifest().drop("sku_pos", "qty_pos"), f"{path}/manifest", "report_date")
     return landed_by_date(s.flows().select(*src.FLOW_COLUMNS), f"{path}/lines", "report_date")
 
 
@@ -127,6 +131,11 @@ def report_attachments(spark: SparkSession, data_dir: str, sender: str | None =
     return src.report_attachments(StockInputs(spark, data_dir).files, sender=sender)
 
 
+def read_flow_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The files behind the flow lines landed at ``path``: one row each with parsed, has_columns, has_rows and accepted."""
+    return read_period_snapshots(spark, f"{path}/manifest", FLOW_MANIFEST, "report_date")
+
+
 # ---- stock health
 
 def inventory_health(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

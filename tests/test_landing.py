@@ -52,7 +52,7 @@ def test_stock_files_land_by_report_date(spark, landing, tmp_path):
     for folder, snapshots, lines in ((first, [1, 2], [3, 4]), (second, [1, 6], [3, 7])):
         assert sorted(r.file_id for r in stock.land_stock_snapshots(spark, folder, str(tmp_path / "s")).collect()) == snapshots
         assert sorted(r.file_id for r in stock.land_stock_flows(spark, folder, str(tmp_path / "f")).collect()) == lines
-    manifest = spark.read.parquet(str(tmp_path / "f" / "manifest"))
+    manifest = stock.read_flow_manifest(spark, str(tmp_path / "f"))
     assert sorted((r.file_id, r.parsed, r.accepted) for r in manifest.collect()) == [(3, True, True), (7, True, True)]
 
 
