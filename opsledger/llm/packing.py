@@ -16,20 +16,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.llm.batches import task_number, text_slices, texts
-from opsledger.llm.word_tokens import SLICE_BYTES, encoder
+from opsledger.llm.word_tokens import CACHED_WORDS, SLICE_BYTES, encoder
 from opsledger.session import stored
 
 ENCODED = "part long, first long, doc_id long, doc_tokens long, ids binary"
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, end_id: int, memory: float = 1.0) -> DataFrame:
     """One row per document: its ids with ``end_id`` last, and its place among its task's tokens."""
+    cached, slice_bytes = int(CACHED_WORDS * memory), int(SLICE_BYTES * memory)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, total = encoder(shared.value), task_number(), 0
-        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+        words, part, total = encoder(shared.value, cached), task_number(), 0
+        for batch in text_slices(batches, max_bytes=slice_bytes):
             ids = [x + end for x in words.encode(texts(batch))]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             first = total + np.cumsum(sizes) - sizes
@@ -52,17 +53,18 @@ def task_offsets(encoded: DataFrame, part: str, first: str, size: str) -> DataFr
     return totals.select(part, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
 
 
-def pack(docs: DataFrame, vocabulary: str, end_id: int, sequence_length: int = 4096) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, end_id: int, sequence_length: int = 4096, memory: float = 1.0) -> DataFrame:
     """Pieces of documents and where they lie in the training sequences.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null or
     empty text is packed as its end id alone.  Rows with a null or repeated
-    ``doc_id`` are packed like any other.  No rows in, no pieces out.
+    ``doc_id`` are packed like any other.  No rows in, no pieces out.  A smaller ``memory``
+    shrinks the workers' word caches and slices of text, for more CPU time.
 
     Returns doc_id, start (the document's ids before the piece), length, ids
     (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset.
     """
-    encoded = stored(encode_documents(docs, vocabulary, end_id), "packing")
+    encoded = stored(encode_documents(docs, vocabulary, end_id, memory=memory), "packing")
     offsets = task_offsets(encoded, "part", "first", "doc_tokens")
     placed = encoded.join(F.broadcast(offsets), "part").withColumn("at", F.col("before") + F.col("first"))
     size = F.lit(sequence_length).cast("long")

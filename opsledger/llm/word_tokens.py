@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 300_000
-#: Larger slices of text repeat more of their words, but hold more memory beside Spark's own.
-SLICE_BYTES = 4 << 20
+CACHED_WORDS = 600_000
+#: Larger slices of text repeat more of their words.
+SLICE_BYTES = 8 << 20
 #: ASCII punctuation but for the apostrophe, which may begin an ending such as 's.
 CLOSING = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 _encoders: dict[int, WordEncoder] = {}
@@ -83,10 +83,10 @@ class WordEncoder:
         return [tokens[a:b] for a, b in pairwise(cuts)]
 
 
-def encoder(vocabulary: str) -> WordEncoder:
+def encoder(vocabulary: str, cached_words: int = CACHED_WORDS) -> WordEncoder:
     """The encoder of this Python worker; it outlives a task when Spark reuses the worker."""
-    key = hash(vocabulary)
+    key = hash((vocabulary, cached_words))
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = WordEncoder(vocabulary)
+        _encoders[key] = WordEncoder(vocabulary, cached_words)
     return _encoders[key]
