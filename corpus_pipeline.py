@@ -111,7 +111,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is packed as its end id alone, and rows without an id like any other.
     """
     prepare_workers(spark)
-    pieces = packing.pack(docs, word_vocabulary(), PACK_END_ID)
+    pieces = packing.pack(docs, word_vocabulary(), PACK_END_ID, memory=0.5)  # workers still hold earlier stages' data
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
