@@ -2,9 +2,15 @@
 
 A text is split into pieces.  Each piece that a task has not met before becomes rows
 of tokens by position, first one per byte.  A recursive query joins neighbours with
-the merge table and contracts each piece's leftmost pair of lowest rank, until no pair
-is left that the vocabulary knows.  Decoding joins ids with the vocabulary and
+the merge table and contracts each piece's pairs of lowest rank from the left, until no
+pair is left that the vocabulary knows.  Decoding joins ids with the vocabulary and
 aggregates their bytes in order.
+
+Long pieces stay cheap in two ways.  They are cut where no token of the vocabulary could
+lie across, as nothing is ever contracted there.  And all places of the lowest pair are
+contracted in one step.  That equals one place at a time if the bytes of every token
+contract to that token, as in any trained vocabulary: contracting a pair then never makes
+a pair of lower rank.
 """
 
 from __future__ import annotations
@@ -25,22 +31,30 @@ from opsledger.llm.batches import text_bytes, text_slices
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHED_PIECES = 400_000
 QUERY_ROWS = 4_000_000
+#: Bytes from which cutting a piece takes less time than it saves.
+LONG_PIECE = 64
 
-#: A token covers the positions from pos to before upto. ``pick`` orders a piece's pairs by rank, then place.
+#: A token covers the positions from pos to before upto.  Of pairs that overlap, as in "aaa", every other one is contracted.
 CONTRACT = """
 WITH RECURSIVE state(piece, pos, upto, token, step) AS (
   SELECT piece, pos, upto, token, 0 FROM unmerged
-  UNION ALL
-  SELECT s.piece, s.pos, if(s.pos = m.pos, m.upto, s.upto), if(s.pos = m.pos, m.token, s.token), s.step + 1
-  FROM state s JOIN (
-    SELECT piece, min(token) AS token, arg_min(pos, pick) AS pos, arg_min(gone, pick) AS gone,
-           arg_min(upto, pick) AS upto
-    FROM (SELECT a.piece, a.pos, b.pos AS gone, b.upto, merges.token,
-                 merges.token::BIGINT * 4294967296 + a.pos AS pick
-          FROM state a JOIN state b ON a.piece = b.piece AND a.upto = b.pos
-          JOIN merges ON merges.head = a.token AND merges.tail = b.token)
-    GROUP BY piece) m ON s.piece = m.piece
-  WHERE s.pos <> m.gone AND s.step < $steps
+  UNION ALL (
+  WITH pairs AS (
+    SELECT a.piece, a.pos, b.pos AS gone, b.upto, merges.token
+    FROM state a JOIN state b ON a.piece = b.piece AND a.upto = b.pos
+    JOIN merges ON merges.head = a.token AND merges.tail = b.token
+    WHERE a.step < $steps),
+  lowest AS (
+    SELECT pairs.*, row_number() OVER places AS n, lag(gone) OVER places IS DISTINCT FROM pos AS apart
+    FROM pairs JOIN (SELECT piece, min(token) AS token FROM pairs GROUP BY piece) USING (piece, token)
+    WINDOW places AS (PARTITION BY piece ORDER BY pos)),
+  contracted AS (
+    SELECT * FROM lowest
+    QUALIFY (n - max(if(apart, n, 0)) OVER (PARTITION BY piece ORDER BY pos)) % 2 = 0)
+  SELECT s.piece, s.pos, coalesce(c.upto, s.upto), coalesce(c.token, s.token), s.step + 1
+  FROM state s LEFT JOIN contracted c ON s.piece = c.piece AND s.pos = c.pos
+  SEMI JOIN contracted changed ON s.piece = changed.piece
+  ANTI JOIN contracted other ON s.piece = other.piece AND s.pos = other.gone)
 )
 SELECT piece, pos, upto, token, last = $steps AS unfinished
 FROM state JOIN (SELECT piece AS ended, max(step) AS last FROM state GROUP BY piece) ON piece = ended AND step = last
@@ -58,6 +72,7 @@ class ByteBPE:
     def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.split = regex.compile(pattern).findall
+        self.begun = {token[:i] for token in self.ranks for i in range(1, len(token) + 1)}
         self.known: dict[str, bytes] = {}
         self.of_byte = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
@@ -73,8 +88,31 @@ class ByteBPE:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
+    def _stretches(self, piece: bytes) -> list[bytes]:
+        """The piece, cut wherever no token lies across."""
+        begun, ranks = self.begun, self.ranks
+        cut, start, reach = [], 0, 1
+        for i in range(len(piece)):
+            if i == reach:
+                cut.append(piece[start:i])
+                start, reach = i, i + 1
+            end = i + 2
+            while end <= len(piece) and (token := piece[i:end]) in begun:
+                if end > reach and token in ranks:
+                    reach = end
+                end += 1
+        cut.append(piece[start:])
+        return cut
+
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of pieces that are no tokens themselves."""
+        cut = [self._stretches(piece) if len(piece) >= LONG_PIECE else [piece] for piece in pieces]
+        distinct = list(set().union(*cut))
+        ids = dict(zip(distinct, self._contract(distinct), strict=True))
+        return [b"".join([ids[stretch] for stretch in stretches]) for stretches in cut]
+
+    def _contract(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece by the recursive query."""
         sizes = np.array([len(x) for x in pieces])
         pos = (np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
         rows = {"piece": np.repeat(np.arange(len(pieces), dtype=np.int32), sizes), "pos": pos, "upto": pos + 1,
@@ -145,8 +183,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """Ids of each text and what they decode to: doc_id, n_tokens, ids (little-endian unsigned 32-bit), decoded.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored and a null text
-    counts as empty, which has no ids.  The time for one piece without a break grows
-    with the square of its length.
+    counts as empty, which has no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

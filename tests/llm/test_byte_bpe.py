@@ -1,5 +1,6 @@
 import base64
 import os
+import random
 
 import numpy as np
 import pytest
@@ -35,3 +36,25 @@ def test_long_pieces_take_several_queries(vocabulary, encode, monkeypatch):
     texts = ["onceuponatime" * 50, "short", "", "zzzz" * 99 + " then more words follow here"]
     for _ in range(2):
         assert [np.frombuffer(x, "<u4").tolist() for x in coder.encode(texts)] == [encode(x) for x in texts]
+
+
+def test_long_texts_without_a_break(vocabulary, encode):
+    """Random letters, words run together, four letters only, and runs in which pairs overlap."""
+    some = random.Random(7)
+    texts = ["".join(some.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)), "".join(some.choices("ACGT", k=50_000)),
+             "".join(some.choices(["once", "upon", "a", "time", "there", "was", "the", "sea"], k=20_000)),
+             "".join(some.choices("的一是不了在", k=10_000)), *["a" * n for n in range(60, 75)], "=-" * 500 + "-" * 501]
+    coder = byte_bpe.ByteBPE(vocabulary)
+    assert [np.frombuffer(x, "<u4").tolist() for x in coder.encode(texts)] == [encode(x) for x in texts]
+
+
+def test_tokens_contract_to_themselves(vocabulary):
+    """What contracting all places at once relies on."""
+    coder = byte_bpe.ByteBPE(vocabulary)
+    assert coder._contract(list(coder.ranks)) == [rank.to_bytes(4, "little") for rank in coder.ranks.values()]
+
+
+def test_empty_table_and_repeated_rows(spark, documents, vocabulary):
+    docs = documents(["the same text"])
+    assert byte_bpe.encode_and_decode(docs.limit(0), vocabulary).count() == 0
+    assert byte_bpe.encode_and_decode(docs.union(docs), vocabulary).distinct().count() == 1
