@@ -2,15 +2,15 @@
 
 A text is split into pieces.  Each piece that a task has not met before becomes rows
 of tokens by position, first one per byte.  A recursive query joins neighbours with
-the merge table and contracts each piece's pairs of lowest rank from the left, until no
-pair is left that the vocabulary knows.  Decoding joins ids with the vocabulary and
+the merge table and contracts each piece's leftmost pair of lowest rank, until no pair
+is left that the vocabulary knows.  Decoding joins ids with the vocabulary and
 aggregates their bytes in order.
 
 Long pieces stay cheap in two ways.  They are cut where no token of the vocabulary could
-lie across, as nothing is ever contracted there.  And all places of the lowest pair are
-contracted in one step.  That equals one place at a time if the bytes of every token
-contract to that token, as in any trained vocabulary: contracting a pair then never makes
-a pair of lower rank.
+lie across, as nothing is ever contracted there.  And in what is still long, all places of
+the lowest pair are contracted in one step.  That equals one place at a time if the bytes
+of every token contract to that token, as in any trained vocabulary: contracting a pair
+then never makes a pair of lower rank.
 """
 
 from __future__ import annotations
@@ -31,11 +31,32 @@ from opsledger.llm.batches import text_bytes, text_slices
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHED_PIECES = 400_000
 QUERY_ROWS = 4_000_000
-#: Bytes from which cutting a piece takes less time than it saves.
+#: Bytes from which a piece is cut, and contracted in all places at once: for shorter ones that costs more than it saves.
 LONG_PIECE = 64
 
-#: A token covers the positions from pos to before upto.  Of pairs that overlap, as in "aaa", every other one is contracted.
-CONTRACT = """
+FINISHED = """
+SELECT piece, pos, upto, token, last = $steps AS unfinished
+FROM state JOIN (SELECT piece AS ended, max(step) AS last FROM state GROUP BY piece) ON piece = ended AND step = last
+ORDER BY piece, pos
+"""
+#: A token covers the positions from pos to before upto.  ``pick`` orders a piece's pairs by rank, then place.
+CONTRACT_FIRST = """
+WITH RECURSIVE state(piece, pos, upto, token, step) AS (
+  SELECT piece, pos, upto, token, 0 FROM unmerged
+  UNION ALL
+  SELECT s.piece, s.pos, if(s.pos = m.pos, m.upto, s.upto), if(s.pos = m.pos, m.token, s.token), s.step + 1
+  FROM state s JOIN (
+    SELECT piece, min(token) AS token, arg_min(pos, pick) AS pos, arg_min(gone, pick) AS gone,
+           arg_min(upto, pick) AS upto
+    FROM (SELECT a.piece, a.pos, b.pos AS gone, b.upto, merges.token,
+                 merges.token::BIGINT * 4294967296 + a.pos AS pick
+          FROM state a JOIN state b ON a.piece = b.piece AND a.upto = b.pos
+          JOIN merges ON merges.head = a.token AND merges.tail = b.token)
+    GROUP BY piece) m ON s.piece = m.piece
+  WHERE s.pos <> m.gone AND s.step < $steps
+)""" + FINISHED
+#: All places of the lowest pair at once.  Of pairs that overlap, as in "aaa", every other one is contracted.
+CONTRACT_ALL = """
 WITH RECURSIVE state(piece, pos, upto, token, step) AS (
   SELECT piece, pos, upto, token, 0 FROM unmerged
   UNION ALL (
@@ -55,11 +76,7 @@ WITH RECURSIVE state(piece, pos, upto, token, step) AS (
   FROM state s LEFT JOIN contracted c ON s.piece = c.piece AND s.pos = c.pos
   SEMI JOIN contracted changed ON s.piece = changed.piece
   ANTI JOIN contracted other ON s.piece = other.piece AND s.pos = other.gone)
-)
-SELECT piece, pos, upto, token, last = $steps AS unfinished
-FROM state JOIN (SELECT piece AS ended, max(step) AS last FROM state GROUP BY piece) ON piece = ended AND step = last
-ORDER BY piece, pos
-"""
+)""" + FINISHED
 DECODE = """
 SELECT text, string_agg(bytes, '' ORDER BY pos) AS bytes
 FROM ids JOIN vocabulary USING (token) GROUP BY text ORDER BY text
@@ -107,13 +124,15 @@ class ByteBPE:
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of pieces that are no tokens themselves."""
         cut = [self._stretches(piece) if len(piece) >= LONG_PIECE else [piece] for piece in pieces]
-        distinct = list(set().union(*cut))
-        ids = dict(zip(distinct, self._contract(distinct), strict=True))
+        distinct = set().union(*cut)
+        long = [stretch for stretch in distinct if len(stretch) >= LONG_PIECE]
+        short = list(distinct.difference(long))
+        ids = dict(zip(short + long, self._contract(short, CONTRACT_FIRST) + self._contract(long, CONTRACT_ALL), strict=True))
         return [b"".join([ids[stretch] for stretch in stretches]) for stretches in cut]
 
-    def _contract(self, pieces: list[bytes]) -> list[bytes]:
-        """Ids of each piece by the recursive query."""
-        sizes = np.array([len(x) for x in pieces])
+    def _contract(self, pieces: list[bytes], query: str) -> list[bytes]:
+        """Ids of each piece by a recursive query."""
+        sizes = np.array([len(x) for x in pieces], np.int64)
         pos = (np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
         rows = {"piece": np.repeat(np.arange(len(pieces), dtype=np.int32), sizes), "pos": pos, "upto": pos + 1,
                 "token": self.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]}
@@ -122,7 +141,7 @@ class ByteBPE:
             self._table("unmerged", **rows)
             # A query keeps the rows of all its steps, so a long piece is taken further by the next query.
             steps = max(1, QUERY_ROWS // len(rows["piece"]))
-            self.db.execute(CONTRACT, {"steps": steps})
+            self.db.execute(query, {"steps": steps})
             found = {name: np.asarray(column) for name, column in self.db.fetchnumpy().items()}
             more = found.pop("unfinished").astype(bool)
             piece, token = found["piece"][~more], found["token"][~more].astype("<u4")

@@ -51,7 +51,9 @@ def test_long_texts_without_a_break(vocabulary, encode):
 def test_tokens_contract_to_themselves(vocabulary):
     """What contracting all places at once relies on."""
     coder = byte_bpe.ByteBPE(vocabulary)
-    assert coder._contract(list(coder.ranks)) == [rank.to_bytes(4, "little") for rank in coder.ranks.values()]
+    ids = [rank.to_bytes(4, "little") for rank in coder.ranks.values()]
+    for query in (byte_bpe.CONTRACT_FIRST, byte_bpe.CONTRACT_ALL):
+        assert coder._contract(list(coder.ranks), query) == ids
 
 
 def test_empty_table_and_repeated_rows(spark, documents, vocabulary):
