@@ -63,6 +63,11 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_charges(transactions(spark, data_dir))
 
 
+def spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges far above what the company usually pays that vendor."""
+    return ops.spend_spikes(stored(transactions(spark, data_dir), "spend"))
+
+
 def large_transactions(spark: SparkSession, data_dir: str, threshold=1000) -> DataFrame:
     return ops.large_transactions(transactions(spark, data_dir), threshold)
 

@@ -27,15 +27,16 @@ def _blank_to_null(c):
 def _latest_copy(items: DataFrame) -> DataFrame:
     """Keep one copy per (company, item id): the one on the latest-fetched page (then highest page_id).
 
-    Items without an id cannot be matched across pages and are all kept.
+    Items without an id cannot be matched across pages and are all kept.  ``landed_at`` is
+    when the item was first fetched.
     """
     key = F.coalesce(F.col("item.id"),
                      F.concat(F.lit("\u0000page:"), F.col("page_id").cast("string"), F.lit(":"),
                               F.col("pos").cast("string")))
     ranked = items.withColumn("_key", key)
     newest = F.max_by(F.struct("item", "page_id", "pos"), F.struct("fetched_at", "page_id", "pos"))
-    return (ranked.groupBy("company_id", "_key").agg(newest.alias("r"))
-            .select("company_id", F.col("r.item").alias("item"), F.col("r.page_id").alias("page_id")))
+    return (ranked.groupBy("company_id", "_key").agg(newest.alias("r"), F.min("fetched_at").alias("landed_at"))
+            .select("company_id", F.col("r.item").alias("item"), F.col("r.page_id").alias("page_id"), "landed_at"))
 
 
 def card_fields() -> list:
@@ -58,7 +59,7 @@ def card_fields() -> list:
 def card_items(card_pages: DataFrame) -> DataFrame:
     """Card page items, latest copy per id, with amount and date resolved (before filtering)."""
     items = card_pages.select("company_id", "page_id", "fetched_at", F.posexplode("items").alias("pos", "item"))
-    return _latest_copy(items).select("company_id", *card_fields())
+    return _latest_copy(items).select("company_id", "landed_at", *card_fields())
 
 
 def _date_before_t(c):
@@ -85,7 +86,7 @@ def bank_items(bank_pages: DataFrame) -> DataFrame:
     """Bank transactions, latest copy per id, sign flipped for money out (before filtering)."""
     items = bank_pages.select("company_id", "page_id", "fetched_at",
                               F.posexplode("transactions").alias("pos", "item"))
-    return _latest_copy(items).select("company_id", *bank_fields())
+    return _latest_copy(items).select("company_id", "landed_at", *bank_fields())
 
 
 def reject_reason() -> "F.Column":
@@ -109,8 +110,13 @@ def _classified(card_pages: DataFrame | None, bank_pages: DataFrame | None) -> D
 
 def land_spend_transactions(card_pages: DataFrame | None, bank_pages: DataFrame | None) -> DataFrame:
     """One row per kept spend transaction: positive amount, valid date, both feeds stacked."""
+    return spend_landings(card_pages, bank_pages).select(*TRANSACTION_COLUMNS)
+
+
+def spend_landings(card_pages: DataFrame | None, bank_pages: DataFrame | None) -> DataFrame:
+    """The kept spend transactions with ``landed_at``, when each was first fetched."""
     c = _classified(card_pages, bank_pages)
-    return c.where(F.col("reject_reason").isNull() & F.col("_is_spend")).select(*TRANSACTION_COLUMNS)
+    return c.where(F.col("reject_reason").isNull() & F.col("_is_spend")).select(*TRANSACTION_COLUMNS, "landed_at")
 
 
 def transaction_rejects(card_pages: DataFrame | None, bank_pages: DataFrame | None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Spend rules on small hand-made transactions."""
 
 import datetime as dt
+import random
+import statistics
 from decimal import Decimal
 
 import pytest
@@ -112,3 +114,24 @@ def test_rejects_are_counted_on_the_latest_copy(spark):
         ("card", "missing_amount"): 1, ("card", "bad_date"): 1, ("bank", "missing_amount"): 1, ("bank", "bad_date"): 1}
     assert sorted((r.txn_id, r.amount, r.category) for r in land_spend_transactions(cards, banks).collect()) == [
         ("a", Decimal("1.00"), "Uncategorized"), ("w", Decimal("2.50"), "Unknown")]
+
+
+def test_spikes_are_judged_by_earlier_days(txns):
+    rows = [(0, "Desk", "33.33"), (1, "DESK ", "33.33"), (2, "desk", "99.99"), (2, "desk", "100"), (2, "desk", "100", "bank"),
+            (0, "", 1), (1, "", 1), (2, "", 99), (0, "new", 1), (1, "new", 99)]
+    found = spend.spend_spikes(txns(*rows)).collect()
+    assert {(r.txn_id, r.source, r.usual_amount, r.earlier_charges, r.week) for r in found} == {
+        ("t3", "card", 33.33, 2, MONDAY), ("t4", "bank", 33.33, 2, MONDAY)}
+    assert found[0].ratio == pytest.approx(100 / 33.33)
+
+
+def test_spikes_equal_a_median_per_charge(txns):
+    some = random.Random(3)
+    rows = [(some.randrange(40), some.choice(["a", "b"]), some.choice([1, 2, 3, 5, 8, 20, 60])) for _ in range(300)]
+    expected = {}
+    for n, (day, vendor, amount) in enumerate(rows):
+        before = [a for d, v, a in rows if v == vendor and d < day]
+        if len(before) >= 2 and amount > 3 * statistics.median(before):
+            expected[f"t{n}"] = (statistics.median(before), len(before))
+    assert expected
+    assert {r.txn_id: (r.usual_amount, r.earlier_charges) for r in spend.spend_spikes(txns(*rows)).collect()} == expected
