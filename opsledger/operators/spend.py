@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from opsledger.functions.columns import month_start, week_start
 from opsledger.functions.text import title_case, vendor_key
+from opsledger.operators.medians import earlier_medians
 
 MONEY = "decimal(38,2)"
 ANCHOR = 3
@@ -170,18 +171,14 @@ def spend_spikes(txns: DataFrame, min_hits: int = 2, factor: float = 3) -> DataF
     """Charges above ``factor`` times what the company usually paid that vendor on earlier days.
 
     The usual amount is the exact median of at least ``min_hits`` earlier charges.  Charges
-    are counted by vendor, day and amount first, so a vendor's window holds each amount of a
-    day once, and the median is worked out once a day.  Amounts are compared in whole cents.
+    are counted by vendor, day and amount first.  Amounts are compared in whole cents.
     """
     keys = ["company_id", "vendor_key", "txn_date", "amount"]
     keyed = with_week(txns).withColumn("vendor_key", vendor_key("description")).where("vendor_key != ''")
-    cents = (F.col("amount") * 100).cast("bigint")
-    counts = keyed.groupBy(*keys).agg(F.count("*").alias("n")).withColumn("cents", cents)
-    earlier = (Window.partitionBy("company_id", "vendor_key").orderBy(F.unix_date("txn_date"))
-               .rangeBetween(Window.unboundedPreceding, -1))
-    spikes = (counts.withColumn("earlier_charges", F.sum("n").over(earlier))
-              .withColumn("usual", F.percentile("cents", 0.5, F.col("n")).over(earlier))
-              .where((F.col("earlier_charges") >= min_hits) & (F.col("cents") > F.col("usual") * factor)))
+    counts = keyed.groupBy(*keys).agg(F.count("*").alias("n")).withColumn("cents", (F.col("amount") * 100).cast("bigint"))
+    spikes = (earlier_medians(counts, ["company_id", "vendor_key"], "txn_date", "cents", "n")
+              .where((F.col("earlier") >= min_hits) & (F.col("cents") > F.col("usual") * factor))
+              .withColumnRenamed("earlier", "earlier_charges"))
     return keyed.join(spikes.select(*keys, "earlier_charges", "usual", "cents"), keys).select(
         "company_id", "source", "txn_id", "week", "txn_date", "vendor_key", "amount", (F.col("usual") / 100).alias("usual_amount"),
         "earlier_charges", (F.col("cents") / F.col("usual")).alias("ratio"))
