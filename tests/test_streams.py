@@ -78,6 +78,26 @@ def test_a_resent_flow_file_adds_nothing(spark, folder):
     assert flows.flow_reports(spark, f"{folder}/reports").collect() == [(1, "shipped", dt.date(2025, 3, 3), "5", 1001.0, 3)]
 
 
+def test_the_first_flow_file_of_a_batch_counts_whole(spark, folder):
+    def file(i, company, hour):
+        arrived = dt.datetime(2025, 3, 3, hour) if hour else None
+        return (i, company, "received", "Received-2025-03-03.csv", "s", "x", arrived, ["Item #", "Q Received"])
+
+    # 1: no time of arrival, 2 and 3: at the same time; company 2: two files without a time, company 3: no SKU at all,
+    # no company: a file recorded twice.
+    files = [file(1, 1, None), file(3, 1, 9), file(2, 1, 9), file(5, 2, None), file(4, 2, None), file(6, 3, 9), file(7, 3, 10),
+             file(8, None, 9), file(8, None, 9)]
+    lines = [(i, 1, ["A", str(i)]) for i in (1, 3, 5, 7)] + [
+        (2, 1, ["B", "1"]), (2, 2, ["A.0", "2"]), (2, 3, ["B ", "0.5"]), (2, 4, [None, "7"]), (2, 5, ["C", None]), (2, 6, ["D"]),
+        (4, 1, ["A", "4"]), (6, 1, ["", "9"]), (8, 1, ["A", "8"])]
+    _land(spark.createDataFrame(files, SCHEMAS["inventory_files"]), f"{folder}/files")
+    flows.start_flow_reports(spark, f"{folder}/files", spark.createDataFrame(lines, SCHEMAS["inventory_lines"]),
+                             f"{folder}/reports", f"{folder}/checkpoint").awaitTermination()
+    found = flows.flow_reports(spark, f"{folder}/reports").select("company_id", "file_id", "sku", "qty")
+    assert _rows(found) == sorted([(1, 2, "B", 1.5), (1, 2, "A.0", 2.0), (1, 2, "C", 0.0), (1, 2, "D", 0.0), (2, 4, "A", 4.0),
+                                   (None, 8, "A", 16.0)], key=str)
+
+
 def test_a_month_closes_once_and_a_forced_close_replaces_it(spark, sf0001, folder):
     files = Tables(spark, sf0001).inventory_files
     landing, closes = f"{folder}/files", f"{folder}/closes"
