save_weekly_history: land the spend transactions once for all spend results

Symptom: save_weekly_history shuffled several times more data than it read, most of it card and bank items.
Evidence: weekly totals, cash runway, totals by source and top vendors each chose the latest copy of every item again; the same 67 MB of items was read back six times and written twice.
Fix: the spend section stores the landed transactions and their weekly summary once and works from these. Nothing is broadcast that was not before.
Effect: at 1 GB of input CPU 1906 -> 1681 s, shuffle 5.38 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.04 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7740 -> 5870 s, shuffle 36.98 -> 31.82 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 6.36 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1922 -> 1588 s, shuffle 5.09 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.03 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -10,7 +10,7 @@ from opsledger.operators import inventory, sales, spend
 from opsledger.plans import sales as sales_jobs
 from opsledger.plans import spend as spend_jobs
 from opsledger.plans.stock import StockInputs
-from opsledger.session import run_dir
+from opsledger.session import run_dir, stored
 from opsledger.sources.history import read_period_snapshots, write_period_snapshot
 
 SCHEMA = ("company_id BIGINT, section STRING, week DATE, metric STRING, item STRING, value DOUBLE, "
@@ -31,9 +31,14 @@ def sales_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_section(spark: SparkSession, data_dir: str) -> DataFrame:
-    txns = spend_jobs.transactions(spark, data_dir)
-    totals = _measures(spend.weekly_spend_summary(txns), {c: c for c in ("total_spend", "prev_week_spend", "txn_count")})
-    runway = _measures(spend_jobs.cash_runway(spark, data_dir),
+    """Spend per week, source and vendor, and the cash left.
+
+    All read one stored copy of the transactions, so the pages' items are shuffled only once.
+    """
+    txns = stored(spend_jobs.transactions(spark, data_dir), "transactions")
+    weekly = stored(spend.weekly_spend_summary(txns), "weekly-spend")
+    totals = _measures(weekly, {c: c for c in ("total_spend", "prev_week_spend", "txn_count")})
+    runway = _measures(spend_jobs.cash_runway(spark, data_dir, weekly),
                        {c: c for c in ("cash_balance", "weekly_burn", "weeks_remaining")})
     sources = spend.spend_by_source(txns)
     by_source = _measures(sources, {"by_source": "total"}, "source")

@@ -96,8 +96,10 @@ def monthly_spend_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_spend_trends(transactions(spark, data_dir))
 
 
-def cash_runway(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.cash_runway(weekly_spend_summary(spark, data_dir), Tables(spark, data_dir).bank_pages)
+def cash_runway(spark: SparkSession, data_dir: str, weekly: DataFrame | None = None) -> DataFrame:
+    """Weeks of cash left; ``weekly`` is the weekly spend summary, if the caller has it already."""
+    weekly = weekly if weekly is not None else weekly_spend_summary(spark, data_dir)
+    return ops.cash_runway(weekly, Tables(spark, data_dir).bank_pages)
 
 
 def pack_period_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
